@@ -31,7 +31,7 @@ def parse_date_text(c: str | Column) -> Column:
     ``'----/--/--'`` give NULL.  Never raises, whatever the ANSI setting.
     """
     prefix = date_text_prefix(c)
-    return F.when(prefix.rlike(_ISO_DATE_SHAPE), F.try_to_date(prefix, F.lit("yyyy-MM-dd")))
+    return F.when(prefix.rlike(_ISO_DATE_SHAPE), F.try_to_date(prefix, "yyyy-MM-dd"))
 
 
 def is_bad_date_text(c: str | Column) -> Column:

@@ -2,26 +2,17 @@
 
 import pytest
 
-from auditlake.plans import dimensions as dim
+from tests.cases import SCHEMA_DRIVEN, STATIC
 from tests.oracle import assert_same_rows
 
-CASES = {
-    "audit_division_bridge": (dim.audit_division_bridge, dim.AUDIT_DIVISION_BRIDGE_SQL),
-    "business_units": (dim.business_units, dim.BUSINESS_UNITS_SQL),
-    "division_of_entity": (dim.division_of_entity, dim.DIVISION_OF_ENTITY_SQL),
-    "entity_master_list": (dim.entity_master_list, dim.ENTITY_MASTER_LIST_SQL),
-    "division_tree": (dim.division_tree, dim.DIVISION_TREE_SQL),
-    "manual_tree": (dim.manual_tree, dim.MANUAL_TREE_SQL),
-    "manual_chapter_slicer": (dim.manual_chapter_slicer, dim.MANUAL_CHAPTER_SLICER_SQL),
-    "manual_procedure_slicer": (dim.manual_procedure_slicer, dim.MANUAL_PROCEDURE_SLICER_SQL),
-    "audit_manual": (dim.audit_manual, dim.AUDIT_MANUAL_SQL),
-    "entity_tree": (dim.entity_tree, dim.ENTITY_TREE_SQL),
-    "entity_tree_flat": (dim.entity_tree_flat, dim.ENTITY_TREE_FLAT_SQL),
-    "tree_cycle_check": (dim.tree_cycle_check, dim.TREE_CYCLE_CHECK_SQL),
-}
 
-
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(STATIC))
 def test_matches_reference_sql(spark, sf001, name):
-    job, sql = CASES[name]
+    job, sql = STATIC[name]
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SCHEMA_DRIVEN))
+def test_matches_schema_driven_sql(spark, sf001, name):
+    job, make_sql = SCHEMA_DRIVEN[name]
+    assert_same_rows(job(spark, sf001), make_sql(sf001), sf001)
