@@ -181,3 +181,19 @@ def unrooted_nodes(nodes: DataFrame, tree_name: str) -> DataFrame:
             F.coalesce(F.col("reason"), F.lit("cycle")).alias("reason"),
         )
     )
+
+
+def manual_slicer(tree: DataFrame) -> DataFrame:
+    """Manual codes and labels for the report slicer, with codes merged or renumbered.
+
+    Duplicates are removed before the codes are rewritten and not again after, so two
+    codes merged into one with the same label stay two identical rows.
+    """
+    from auditlake.functions.codes import remap_manual_code
+
+    return (
+        tree.select("sort_order_a", "cascated_audit_manual")
+        .distinct()
+        .orderBy(F.col("sort_order_a").asc_nulls_last())
+        .select(remap_manual_code("sort_order_a").alias("sort_order_a"), "cascated_audit_manual")
+    )

@@ -1,0 +1,65 @@
+"""Previous and next rows within ordered groups, safe for very large groups.
+
+A window partitioned by the group key sends a whole group to one task, so a group with
+a third of all rows would be handled by a single core.  Here rows are first range-
+partitioned on (key, order): Spark samples the sort keys, so one large group spans
+several balanced partitions ("pieces").  Neighbours are taken with a window inside each
+piece; at a piece's edges they come from the adjacent piece of the same key, found in a
+small per-piece summary (at most one row per key and partition).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_neighbors(
+    df: DataFrame,
+    key_cols: list[str],
+    order_cols: list[str],
+    prev_cols: dict[str, str] | None = None,
+    next_cols: dict[str, str] | None = None,
+) -> DataFrame:
+    """Add ``prev_cols`` (output name -> source column) from the previous row and
+    ``next_cols`` from the next row of the same key, ordered by ``order_cols``
+    (which must break ties).  Missing neighbours give NULL.
+    """
+    prev_cols = prev_cols or {}
+    next_cols = next_cols or {}
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *key_cols, *order_cols).withColumn("_piece", F.spark_partition_id())
+    order = [F.col(c) for c in order_cols]
+    w = Window.partitionBy(*key_cols, "_piece").orderBy(*order)
+    within = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+        *[F.lag(src).over(w).alias(f"_lag_{out}") for out, src in prev_cols.items()],
+        *[F.lead(src).over(w).alias(f"_lead_{out}") for out, src in next_cols.items()],
+    )
+    order_struct = F.struct(*order)
+    piece_aggs = [F.lit(1).alias("_one")]
+    if prev_cols:
+        piece_aggs.append(F.max_by(F.struct(*[F.col(s).alias(o) for o, s in prev_cols.items()]), order_struct).alias("_last"))
+    if next_cols:
+        piece_aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in next_cols.items()]), order_struct).alias("_first"))
+    pieces = ranged.groupBy(*key_cols, "_piece").agg(*piece_aggs)
+    wp = Window.partitionBy(*key_cols).orderBy("_piece")
+    edges = pieces.select(
+        *[F.col(c).alias(f"_k_{c}") for c in key_cols],
+        F.col("_piece").alias("_k_piece"),
+        *([F.lag("_last").over(wp).alias("_before")] if prev_cols else []),
+        *([F.lead("_first").over(wp).alias("_after")] if next_cols else []),
+    )
+    joined = within.join(
+        edges, [within[c].eqNullSafe(edges[f"_k_{c}"]) for c in key_cols] + [within["_piece"] == edges["_k_piece"]], "left"
+    )
+    outs = [
+        F.when(F.col("_rn") == 1, F.col(f"_before.{out}")).otherwise(F.col(f"_lag_{out}")).alias(out)
+        for out in prev_cols
+    ] + [
+        F.when(F.col("_is_last"), F.col(f"_after.{out}")).otherwise(F.col(f"_lead_{out}")).alias(out)
+        for out in next_cols
+    ]
+    return joined.select(*[F.col(c) for c in df.columns], *outs)

@@ -2,6 +2,7 @@
 
 from auditlake.plans import dimensions as dim
 from auditlake.plans import quality as qa
+from auditlake.plans import reports as rp
 
 STATIC = {
     "audit_division_bridge": (dim.audit_division_bridge, dim.AUDIT_DIVISION_BRIDGE_SQL),
@@ -30,6 +31,26 @@ STATIC = {
     "quarantine_bad_dates": (qa.quarantine_bad_dates, qa.QUARANTINE_BAD_DATES_SQL),
     "invalid_directory_emails": (qa.invalid_directory_emails, qa.INVALID_DIRECTORY_EMAILS_SQL),
     "late_status_entries": (qa.late_status_entries, qa.LATE_STATUS_ENTRIES_SQL),
+    "manual_slicer": (rp.manual_slicer, rp.MANUAL_SLICER_SQL),
+    "assurance_fact": (rp.assurance_fact, rp.ASSURANCE_FACT_SQL),
+    "lead_auditor_counts": (rp.lead_auditor_counts, rp.LEAD_AUDITOR_COUNTS_SQL),
+    "lead_auditor_max_fanout": (rp.lead_auditor_max_fanout, rp.LEAD_AUDITOR_MAX_FANOUT_SQL),
+    "findings_by_category": (rp.findings_by_category, rp.FINDINGS_BY_CATEGORY_SQL),
+    "open_findings_by_division": (rp.open_findings_by_division, rp.OPEN_FINDINGS_BY_DIVISION_SQL),
+    "finding_closure_rate_by_manual": (rp.finding_closure_rate_by_manual, rp.FINDING_CLOSURE_RATE_BY_MANUAL_SQL),
+    "repeat_findings_per_unit": (rp.repeat_findings_per_unit, rp.REPEAT_FINDINGS_PER_UNIT_SQL),
+    "audit_status_input": (rp.audit_status_input, rp.AUDIT_STATUS_INPUT_SQL),
+    "audit_status_fact": (rp.audit_status_fact, rp.AUDIT_STATUS_FACT_SQL),
+    "due_date_table": (rp.due_date_table, rp.DUE_DATE_TABLE_SQL),
+    "overdue_findings_by_auditor": (rp.overdue_findings_by_auditor, rp.OVERDUE_FINDINGS_BY_AUDITOR_SQL),
+    "auditor_workload_by_month": (rp.auditor_workload_by_month, rp.AUDITOR_WORKLOAD_BY_MONTH_SQL),
+    "unaudited_planning_units": (rp.unaudited_planning_units, rp.UNAUDITED_PLANNING_UNITS_SQL),
+    "status_transitions": (rp.status_transitions, rp.STATUS_TRANSITIONS_SQL),
+    "status_durations": (rp.status_durations, rp.STATUS_DURATIONS_SQL),
+    "status_aggregation": (rp.status_aggregation, rp.STATUS_AGGREGATION_SQL),
+    "status_moving_average": (rp.status_moving_average, rp.STATUS_MOVING_AVERAGE_SQL),
+    "audit_cycle_time_by_division": (rp.audit_cycle_time_by_division, rp.AUDIT_CYCLE_TIME_BY_DIVISION_SQL),
+    "security_map": (rp.security_map, rp.SECURITY_MAP_SQL),
 }
 
 # Reference SQL whose text depends on the tables' columns: (job, sql builder of source_dir).
