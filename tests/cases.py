@@ -3,6 +3,8 @@
 from auditlake.plans import dimensions as dim
 from auditlake.plans import quality as qa
 from auditlake.plans import reports as rp
+from auditlake.plans import cleaning as cl
+from auditlake.plans import accounts as ac
 
 STATIC = {
     "audit_division_bridge": (dim.audit_division_bridge, dim.AUDIT_DIVISION_BRIDGE_SQL),
@@ -51,6 +53,16 @@ STATIC = {
     "status_moving_average": (rp.status_moving_average, rp.STATUS_MOVING_AVERAGE_SQL),
     "audit_cycle_time_by_division": (rp.audit_cycle_time_by_division, rp.AUDIT_CYCLE_TIME_BY_DIVISION_SQL),
     "security_map": (rp.security_map, rp.SECURITY_MAP_SQL),
+    "conform_to_target_schema": (cl.conform_to_target_schema, cl.CONFORM_TO_TARGET_SCHEMA_SQL),
+    "coerce_flag_columns": (cl.coerce_flag_columns, cl.COERCE_FLAG_COLUMNS_SQL),
+    "fill_integer_nulls": (cl.fill_integer_nulls, cl.FILL_INTEGER_NULLS_SQL),
+    "truncate_date_columns": (cl.truncate_date_columns, cl.TRUNCATE_DATE_COLUMNS_SQL),
+    "strip_cjk_text": (cl.strip_cjk_text, cl.STRIP_CJK_TEXT_SQL),
+    "normalize_date_text": (cl.normalize_date_text, cl.NORMALIZE_DATE_TEXT_SQL),
+    "username_from_email": (cl.username_from_email, cl.USERNAME_FROM_EMAIL_SQL),
+    "accounts_to_drop": (ac.accounts_to_drop, ac.ACCOUNTS_TO_DROP_SQL),
+    "accounts_to_create": (ac.accounts_to_create, ac.ACCOUNTS_TO_CREATE_SQL),
+    "sync_user_accounts": (ac.sync_user_accounts, ac.SYNC_USER_ACCOUNTS_SQL),
 }
 
 # Reference SQL whose text depends on the tables' columns: (job, sql builder of source_dir).
