@@ -106,3 +106,49 @@ def publish(df: DataFrame, table_root: str, run_key: str | None = None) -> Publi
 def publish_and_read(df: DataFrame, table_root: str, run_key: str | None = None) -> DataFrame:
     result = publish(df, table_root, run_key)
     return df.sparkSession.read.parquet(result.version_path)
+
+
+# ---------------------------------------------------------------- append-only tables
+#
+# An append-only table is a folder of parts ``p-<part key>-<attempt>``.  A part is
+# written once per key: appending a key that already has a complete part does nothing,
+# and an incomplete part (a stopped write) is ignored and written again under a new
+# attempt.  Readers take one complete attempt per key.
+
+_PART_RE = re.compile(r"^p-(?P<run>[0-9A-Za-z_.]+)-(?P<attempt>[0-9a-f]{12})$")
+
+
+def _complete_parts(spark: SparkSession, table_root: str) -> dict[str, str]:
+    parts: dict[str, str] = {}
+    for entry in files.list_dir(spark, table_root):
+        m = _PART_RE.match(entry.name)
+        if entry.is_dir and m and files.exists(spark, f"{entry.path}/{COMPLETE_MARKER}"):
+            key = m.group("run")
+            parts[key] = min(parts.get(key, entry.path), entry.path)
+    return parts
+
+
+def part_keys(spark: SparkSession, table_root: str) -> set[str]:
+    return set(_complete_parts(spark, table_root))
+
+
+def append_part(df: DataFrame, table_root: str, part_key: str) -> int | None:
+    """Append ``df`` as part ``part_key`` unless that part is already complete.
+
+    Returns the rows written, or None when the part already existed.
+    """
+    spark = df.sparkSession
+    if part_key in _complete_parts(spark, table_root):
+        return None
+    path = f"{table_root.rstrip('/')}/p-{part_key}-{uuid.uuid4().hex[:12]}"
+    observation = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    df.observe(observation, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").parquet(path)
+    return int(observation.get.get("n_rows") or 0)
+
+
+def read_parts(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """All complete parts of an append-only table (empty with ``schema`` if none)."""
+    paths = sorted(_complete_parts(spark, table_root).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
