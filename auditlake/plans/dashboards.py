@@ -164,3 +164,81 @@ def refresh_models(
 def refresh_models_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the report models in order (see ``REPORT_MODELS``)."""
     return refresh_models(spark, source_dir)
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def _dashboard_sql():
+    from auditlake.plans import dimensions as d
+    from auditlake.plans import quality as q
+    from auditlake.plans import reports as r
+    from auditlake.plans.sql import manual_tree_cte
+
+    master_bu = f"(SELECT * FROM ({d.ENTITY_MASTER_LIST_SQL}) WHERE au_type = 'Business Unit')"
+    gates = f"""
+WITH {manual_tree_cte()},
+g AS (
+  SELECT {_count(q.CHECK_MANUAL_TREE_UNIQUE_SQL.replace('WITH ' + manual_tree_cte(), ''))} = 0
+         AND (SELECT count(sort_order) FROM mt) > 0 AS ok1,
+         (SELECT count(*) FROM {master_bu} WHERE cc_sort_order IS NOT NULL AND length(cc_sort_order) <> 9) = 0
+         AND (SELECT count(cc_sort_order) FROM {master_bu}) > 0
+         AND (SELECT count(*) FROM (SELECT cc_sort_order FROM {master_bu} GROUP BY 1 HAVING count(*) > 1)) = 0 AS ok2
+)"""
+    after1 = [
+        ("entity_tree", d.ENTITY_TREE_SQL),
+        ("entity_master_list", d.ENTITY_MASTER_LIST_SQL),
+        ("audit_manual", d.AUDIT_MANUAL_SQL),
+        ("entity_tree_flat", d.ENTITY_TREE_FLAT_SQL),
+    ]
+    after2 = [("audit_division_bridge", d.AUDIT_DIVISION_BRIDGE_SQL), ("division_tree", d.DIVISION_TREE_SQL)]
+    parts = ["SELECT 'manual_tree' AS table_name, (SELECT count(*) FROM mt) AS n_rows, TRUE AS published"]
+    parts += [f"SELECT '{n}', CASE WHEN ok1 THEN {_count(s)} END, ok1 FROM g" for n, s in after1]
+    parts += [f"SELECT '{n}', CASE WHEN ok1 AND ok2 THEN {_count(s)} END, ok1 AND ok2 FROM g" for n, s in after2]
+    rebuild = gates + "\n" + "\nUNION ALL\n".join(parts)
+
+    assurance = "\nUNION ALL\n".join(
+        [
+            f"SELECT 'manual_slicer' AS table_name, {_count(r.MANUAL_SLICER_SQL)} AS n_rows",
+            f"SELECT 'manual_chapter_slicer', {_count(d.MANUAL_CHAPTER_SLICER_SQL)}",
+            f"SELECT 'manual_procedure_slicer', {_count(d.MANUAL_PROCEDURE_SLICER_SQL)}",
+            f"SELECT 'assurance_fact', {_count(r.ASSURANCE_FACT_SQL)}",
+            f"SELECT 'max_fanout', ({r.LEAD_AUDITOR_MAX_FANOUT_SQL})",
+        ]
+    )
+    timing = "\nUNION ALL\n".join(
+        [
+            f"SELECT 'status_transitions' AS table_name, {_count(r.STATUS_TRANSITIONS_SQL)} AS n_rows",
+            f"SELECT 'status_durations', {_count(r.STATUS_DURATIONS_SQL)}",
+            f"SELECT 'status_aggregation', {_count(r.STATUS_AGGREGATION_SQL)}",
+            f"SELECT 'status_moving_average', {_count(r.STATUS_MOVING_AVERAGE_SQL)}",
+            f"SELECT 'entity_key_unique', {_count(q.CHECK_ENTITY_KEY_UNIQUE_SQL)}",
+            f"SELECT 'transition_duplicates', {_count('SELECT * FROM (' + r.STATUS_TRANSITIONS_SQL + ') GROUP BY ALL HAVING count(*) > 1')}",
+        ]
+    )
+    status_sql = "\nUNION ALL\n".join(
+        [
+            f"SELECT 'audit_status_input' AS table_name, {_count(r.AUDIT_STATUS_INPUT_SQL)} AS n_rows",
+            f"SELECT 'audit_status_fact', {_count(r.AUDIT_STATUS_FACT_SQL)}",
+            f"SELECT 'due_date_table', {_count(r.DUE_DATE_TABLE_SQL)}",
+        ]
+    )
+    models = """
+SELECT 1 AS step, 'open_issue' AS table_name, count(*) AS n_rows FROM issue WHERE is_open IS NOT NULL AND is_open <> 0
+UNION ALL
+SELECT 2, 'open_issue_by_audit', count(DISTINCT auditing_id) + max(CASE WHEN auditing_id IS NULL THEN 1 ELSE 0 END)
+FROM issue WHERE is_open IS NOT NULL AND is_open <> 0
+UNION ALL
+SELECT 3, 'audit_open_load', count(*) FROM auditing
+"""
+    return rebuild, assurance, timing, status_sql, models
+
+
+(
+    REBUILD_AUDIT_DIMENSIONS_SQL,
+    REFRESH_ASSURANCE_DASHBOARD_SQL,
+    REFRESH_AUDIT_TIMING_DASHBOARD_SQL,
+    REFRESH_AUDIT_STATUS_DASHBOARD_SQL,
+    REFRESH_MODELS_IN_ORDER_SQL,
+) = _dashboard_sql()

@@ -93,3 +93,8 @@ def replicate_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the hourly reload into the session's warehouse and report per table."""
     results = replicate_tables(spark, source_dir, f"{warehouse_root(spark)}/replica")
     return results_frame(spark, results)
+
+
+REPLICATE_SOURCE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, 'published' AS status FROM {t}" for t in AUDIT_SOURCE_TABLES
+)

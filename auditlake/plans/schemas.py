@@ -40,3 +40,63 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     pairs = {name: (t[name].schema, drift_target(t[name].schema)) for name in ("auditing", "issue")}
     return catalog.schema_drift(spark, pairs)
+
+
+# Spark SQL type names of the DuckDB types found in the source Parquet files.
+_SPARK_TYPE_OF_DUCKDB = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "SMALLINT": "smallint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BLOB": "binary",
+}
+
+
+def _duck_columns(source_dir: str, table: str) -> list[tuple[str, str]]:
+    import duckdb
+
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    return [(r[0], r[1]) for r in duckdb.connect().execute(f"DESCRIBE SELECT * FROM read_parquet('{path}')").fetchall()]
+
+
+def discover_source_schema_sql(source_dir: str) -> str:
+    """Reference SQL for ``discover_source_schema`` built from the files' columns."""
+    rows = []
+    for table in ALL_SOURCE_TABLES:
+        for pos, (col, typ) in enumerate(_duck_columns(source_dir, table), start=1):
+            rows.append(f"('public', '{table}', '{col}', '{_SPARK_TYPE_OF_DUCKDB[typ]}', {pos})")
+    return (
+        "SELECT col0 AS table_schema, col1 AS table_name, col2 AS column_name, col3 AS data_type, "
+        f"CAST(col4 AS INTEGER) AS ordinal_position FROM (VALUES {', '.join(rows)}) "
+        "ORDER BY table_schema, table_name, ordinal_position"
+    )
+
+
+def schema_drift_report_sql(source_dir: str) -> str:
+    """Reference SQL for ``schema_drift_report`` built from the files' columns."""
+    rows = []
+    for table in ("auditing", "issue"):
+        for col, typ in _duck_columns(source_dir, table):
+            name = col.lower()
+            if name in DRIFT_DROPPED:
+                rows.append(f"('{table}', '{name}', 'source_only', NULL)")
+                continue
+            label = "binary" if typ == "BLOB" else "copied"
+            if name.startswith("is_"):
+                klass = "boolean"
+            elif name.endswith("_date") or name.endswith("_when") or name == "suggested_next_au":
+                klass = "date"
+            elif typ in ("BIGINT", "INTEGER", "SMALLINT"):
+                klass = "numeric"
+            else:
+                klass = "other"
+            rows.append(f"('{table}', '{name}', '{label}', '{klass}')")
+        rows.append(f"('{table}', '{DRIFT_ADDED.lower()}', 'missing', 'other')")
+    return (
+        "SELECT col0 AS table_name, col1 AS column_name, col2 AS label, CAST(col3 AS VARCHAR) AS target_class "
+        f"FROM (VALUES {', '.join(rows)})"
+    )

@@ -5,6 +5,8 @@ from auditlake.plans import quality as qa
 from auditlake.plans import reports as rp
 from auditlake.plans import cleaning as cl
 from auditlake.plans import accounts as ac
+from auditlake.plans import dashboards as db
+from auditlake.plans import schemas as sc
 
 STATIC = {
     "audit_division_bridge": (dim.audit_division_bridge, dim.AUDIT_DIVISION_BRIDGE_SQL),
@@ -63,6 +65,11 @@ STATIC = {
     "accounts_to_drop": (ac.accounts_to_drop, ac.ACCOUNTS_TO_DROP_SQL),
     "accounts_to_create": (ac.accounts_to_create, ac.ACCOUNTS_TO_CREATE_SQL),
     "sync_user_accounts": (ac.sync_user_accounts, ac.SYNC_USER_ACCOUNTS_SQL),
+    "rebuild_audit_dimensions": (db.rebuild_audit_dimensions, db.REBUILD_AUDIT_DIMENSIONS_SQL),
+    "refresh_assurance_dashboard": (db.refresh_assurance_dashboard, db.REFRESH_ASSURANCE_DASHBOARD_SQL),
+    "refresh_audit_timing_dashboard": (db.refresh_audit_timing_dashboard, db.REFRESH_AUDIT_TIMING_DASHBOARD_SQL),
+    "refresh_audit_status_dashboard": (db.refresh_audit_status_dashboard, db.REFRESH_AUDIT_STATUS_DASHBOARD_SQL),
+    "refresh_models_in_order": (db.refresh_models_in_order, db.REFRESH_MODELS_IN_ORDER_SQL),
 }
 
 # Reference SQL whose text depends on the tables' columns: (job, sql builder of source_dir).
@@ -70,4 +77,6 @@ SCHEMA_DRIVEN = {
     "scan_slashed_date_columns": (qa.scan_slashed_date_columns, qa.scan_slashed_date_columns_sql),
     "sample_slashed_date_values": (qa.sample_slashed_date_values, qa.sample_slashed_date_values_sql),
     "null_profile_by_column": (qa.null_profile_by_column, qa.null_profile_by_column_sql),
+    "discover_source_schema": (sc.discover_source_schema, sc.discover_source_schema_sql),
+    "schema_drift_report": (sc.schema_drift_report, sc.schema_drift_report_sql),
 }
