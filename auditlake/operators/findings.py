@@ -99,7 +99,7 @@ def open_findings_by_division(issue: DataFrame, bridge: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        finding_divisions(per_audit, bridge)
+        finding_divisions(per_audit, bridge, split_null_keys=False)
         .groupBy("division", "severity")
         .agg(F.sum("n").cast("bigint").alias("n_open"))
     )

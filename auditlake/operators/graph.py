@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.sources.workspace import checkpoint_root
+from auditlake.sources.workspace import materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "components")
 
 
 def bipartite_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -20,7 +19,7 @@ def bipartite_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     units).  Each round every group takes the minimum label of its nodes and every node
     the minimum label of its groups - two aggregations that combine inside each task
     before shuffling, so a group holding a third of all links costs no more than a small
-    one.  Rounds stop when no label changes; labels are checkpointed every round.
+    one.  Rounds stop when no label changes; labels are written out every round.
     Returns ``node, component``.
     """
     edges = _cut(links.select("node", "group").distinct())

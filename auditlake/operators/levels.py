@@ -2,8 +2,9 @@
 
 Trees are stored as rows ``(id, parent_id)``.  Walks proceed one level per step with an
 equi-join, so every step is a distributed join and no tree is gathered in one place.
-Each new level is checkpointed to the session's checkpoint folder: the lineage stays
-short whatever the depth and a lost executor recomputes at most one level.
+Each new level is written as Parquet under the session's checkpoint folder: the lineage
+stays short whatever the depth, a lost executor recomputes at most one level, and the
+optimizer knows the size of the result (small trees are broadcast by size later).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.sources.workspace import checkpoint_root
+from auditlake.sources.workspace import materialize
 
 
 class CycleError(RuntimeError):
@@ -21,8 +22,7 @@ class CycleError(RuntimeError):
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "tree_level")
 
 
 def walk_down(

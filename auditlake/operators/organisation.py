@@ -74,13 +74,18 @@ def audit_divisions(bridge: DataFrame) -> DataFrame:
     return bridge.select("auditing_id", "division").distinct()
 
 
-def finding_divisions(findings: DataFrame, bridge: DataFrame) -> DataFrame:
+def finding_divisions(findings: DataFrame, bridge: DataFrame, split_null_keys: bool = True) -> DataFrame:
     """Attach to each finding every division of its audit.
 
-    Findings whose ``auditing_id`` is NULL or unknown get ``no_division``.  Findings with a
-    NULL audit skip the join entirely, so a mass of NULL keys never lands in one task.
+    Findings whose ``auditing_id`` is NULL or unknown get ``no_division``.  With
+    ``split_null_keys`` findings with a NULL audit skip the join, so a mass of NULL keys
+    never lands in one task; inputs already aggregated per audit do not need that.
     """
     divisions = audit_divisions(bridge)
+    if not split_null_keys:
+        return findings.join(divisions, "auditing_id", "left").withColumn(
+            "division", F.coalesce(F.col("division"), F.lit(NO_DIVISION))
+        )
     keyed = findings.where(F.col("auditing_id").isNotNull())
     unkeyed = findings.where(F.col("auditing_id").isNull()).withColumn("division", F.lit(NO_DIVISION))
     joined = keyed.join(divisions, "auditing_id", "left").withColumn(

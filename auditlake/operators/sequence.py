@@ -4,14 +4,33 @@ A window partitioned by the group key sends a whole group to one task, so a grou
 a third of all rows would be handled by a single core.  Here rows are first range-
 partitioned on (key, order): Spark samples the sort keys, so one large group spans
 several balanced partitions ("pieces").  Neighbours are taken with a window inside each
-piece; at a piece's edges they come from the adjacent piece of the same key, found in a
-small per-piece summary (at most one row per key and partition).
+piece; at a piece's edges they come from the adjacent piece of the same key, found from
+the first and last row of every piece (at most two rows per key and partition).  The
+edge table is joined back on the window's own partitioning, so the rows are shuffled
+only by the range partitioning and the window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _default_for(data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, T.BooleanType):
+        return F.lit(False)
+    if isinstance(data_type, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(data_type)
+    if isinstance(data_type, T.NumericType):
+        return F.lit(0).cast(data_type)
+    raise TypeError(f"unsupported key type {data_type.simpleString()}")
 
 
 def with_neighbors(
@@ -23,14 +42,27 @@ def with_neighbors(
 ) -> DataFrame:
     """Add ``prev_cols`` (output name -> source column) from the previous row and
     ``next_cols`` from the next row of the same key, ordered by ``order_cols``
-    (which must break ties).  Missing neighbours give NULL.
+    (which must break ties).  NULL keys form a group of their own.  Missing
+    neighbours give NULL.
     """
     prev_cols = prev_cols or {}
     next_cols = next_cols or {}
+    types = {f.name: f.dataType for f in df.schema.fields}
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *key_cols, *order_cols).withColumn("_piece", F.spark_partition_id())
+    # Non-null stand-ins for the keys, so edges join back with plain equality on the
+    # same columns the window is partitioned by.
+    surrogate = []
+    for i, c in enumerate(key_cols):
+        surrogate += [
+            F.col(c).isNull().alias(f"_kn{i}"),
+            F.coalesce(F.col(c), _default_for(types[c])).alias(f"_kv{i}"),
+        ]
+    group = [f"_kn{i}" for i in range(len(key_cols))] + [f"_kv{i}" for i in range(len(key_cols))]
+    ranged = df.repartitionByRange(n_parts, *key_cols, *order_cols).select(
+        "*", F.spark_partition_id().alias("_piece"), *surrogate
+    )
     order = [F.col(c) for c in order_cols]
-    w = Window.partitionBy(*key_cols, "_piece").orderBy(*order)
+    w = Window.partitionBy(*group, "_piece").orderBy(*order)
     within = ranged.select(
         "*",
         F.row_number().over(w).alias("_rn"),
@@ -38,23 +70,24 @@ def with_neighbors(
         *[F.lag(src).over(w).alias(f"_lag_{out}") for out, src in prev_cols.items()],
         *[F.lead(src).over(w).alias(f"_lead_{out}") for out, src in next_cols.items()],
     )
-    order_struct = F.struct(*order)
-    piece_aggs = [F.lit(1).alias("_one")]
-    if prev_cols:
-        piece_aggs.append(F.max_by(F.struct(*[F.col(s).alias(o) for o, s in prev_cols.items()]), order_struct).alias("_last"))
-    if next_cols:
-        piece_aggs.append(F.min_by(F.struct(*[F.col(s).alias(o) for o, s in next_cols.items()]), order_struct).alias("_first"))
-    pieces = ranged.groupBy(*key_cols, "_piece").agg(*piece_aggs)
-    wp = Window.partitionBy(*key_cols).orderBy("_piece")
-    edges = pieces.select(
-        *[F.col(c).alias(f"_k_{c}") for c in key_cols],
-        F.col("_piece").alias("_k_piece"),
-        *([F.lag("_last").over(wp).alias("_before")] if prev_cols else []),
-        *([F.lead("_first").over(wp).alias("_after")] if next_cols else []),
+    last_vals = F.struct(*[F.col(s).alias(o) for o, s in prev_cols.items()]) if prev_cols else F.lit(None)
+    first_vals = F.struct(*[F.col(s).alias(o) for o, s in next_cols.items()]) if next_cols else F.lit(None)
+    edges = (
+        within.where((F.col("_rn") == 1) | F.col("_is_last"))
+        .groupBy(*group, "_piece")
+        .agg(
+            F.max(F.when(F.col("_is_last"), last_vals)).alias("_last"),
+            F.max(F.when(F.col("_rn") == 1, first_vals)).alias("_first"),
+        )
     )
-    joined = within.join(
-        edges, [within[c].eqNullSafe(edges[f"_k_{c}"]) for c in key_cols] + [within["_piece"] == edges["_k_piece"]], "left"
+    wp = Window.partitionBy(*group).orderBy("_piece")
+    edges = edges.select(
+        *group,
+        "_piece",
+        F.lag("_last").over(wp).alias("_before"),
+        F.lead("_first").over(wp).alias("_after"),
     )
+    joined = within.join(edges, [*group, "_piece"], "left")
     outs = [
         F.when(F.col("_rn") == 1, F.col(f"_before.{out}")).otherwise(F.col(f"_lag_{out}")).alias(out)
         for out in prev_cols

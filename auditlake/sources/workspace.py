@@ -53,3 +53,14 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used folder path for one run of one step."""
     name = "/".join(parts) if parts else "scratch"
     return f"{checkpoint_root(spark)}/auditlake/scratch/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files) and gives the
+    optimizer real size statistics, so small results can be broadcast by size.
+    """
+    path = scratch_path(df.sparkSession, "materialized", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
