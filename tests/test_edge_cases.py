@@ -258,3 +258,11 @@ def test_csv_parser_rules():
     # made-up feed text for the test
     text = 'control_id,title\r\nC1,"a, ""b""\nc",,""\n'
     assert list(feeds.parse_csv_text(text)) == [["control_id", "title"], ["C1", 'a, "b"\nc', None, ""]]
+
+
+def test_recommended_partitions_scale_with_input():
+    from auditlake.session import recommended_conf, shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 1024**4, 4000) == 409600
+    assert shuffle_partitions_for(1024, 8) == 16
+    assert recommended_conf(8, 1024)["spark.sql.adaptive.skewJoin.enabled"] == "true"
