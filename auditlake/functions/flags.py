@@ -13,6 +13,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text accepted as a numeric flag: an optional sign and digits with an optional fraction.
+NUMERIC_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
+
+
 def flag_to_boolean(c: str | Column) -> Column:
     """Integer flag to BOOLEAN: NULL and 0 are false, any other integer is true.
 
@@ -21,6 +25,16 @@ def flag_to_boolean(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("double").cast("long") != 0, F.lit(False))
 
 
+def text_flag_to_boolean(c: str | Column) -> Column:
+    """``flag_to_boolean`` for flags stored as text; text that is not a number (such as
+    ``'true'``) fails the job instead of silently becoming false."""
+    col = _col(c)
+    checked = F.when(col.isNull() | col.rlike(NUMERIC_TEXT), col).otherwise(
+        F.raise_error(F.concat(F.lit("flag text is not a number: "), col))
+    )
+    return flag_to_boolean(checked)
+
+
 def zero_if_null(c: str | Column, data_type: T.DataType) -> Column:
     """NULL becomes 0 of the column's own type."""
     return F.coalesce(_col(c), F.lit(0).cast(data_type))

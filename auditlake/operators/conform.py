@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake.functions.dates import is_date_column_name, parse_date_text, truncate_to_date
-from auditlake.functions.flags import flag_to_boolean, is_integral, is_numeric_target, zero_if_null
+from auditlake.functions.flags import (
+    flag_to_boolean,
+    is_integral,
+    is_numeric_target,
+    text_flag_to_boolean,
+    zero_if_null,
+)
 from auditlake.functions.text import CJK_TEXT_COLUMNS, strip_cjk
 
 
@@ -34,6 +40,8 @@ def conform_column(source: T.StructField | None, target: T.StructField, strip_cj
     if isinstance(t, T.BooleanType):
         if isinstance(s_type, T.BooleanType):
             return F.coalesce(src, F.lit(False))
+        if isinstance(s_type, T.StringType):
+            return text_flag_to_boolean(src)
         return flag_to_boolean(src)
     if isinstance(t, T.DateType):
         if isinstance(s_type, T.StringType):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.codes import decode_division, remap_manual_code
 from auditlake.functions.dates import normalize_date_text, parse_date_text
-from auditlake.functions.flags import flag_to_boolean
+from auditlake.functions.flags import flag_to_boolean, text_flag_to_boolean
 from auditlake.functions.text import strip_cjk, username_from_email
 from auditlake.operators import accounts, checks, hierarchy, status, tasks
 from auditlake.operators.access import default_grants, security_map
@@ -62,7 +62,11 @@ def test_remap_manual_code(spark):
 def test_flag_to_boolean(spark):
     rows = [(None,), (0.0,), (0.5,), (-1.0,), (2.0,)]
     assert _values(spark, rows, "f double", flag_to_boolean("f")) == [False, False, False, True, True]
-    assert _values(spark, [("2",), ("0",)], "f string", flag_to_boolean("f")) == [True, False]
+    assert _values(spark, [("2",), ("0",), (" 0.5 ",), (None,)], "f string", text_flag_to_boolean("f")) == [
+        True, False, False, False
+    ]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("true",)], "f string").select(text_flag_to_boolean("f")).collect()
 
 
 def test_key_checks_null_rules(spark):
