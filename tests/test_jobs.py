@@ -58,3 +58,42 @@ def test_models_refresh_in_order(spark, sf001, tmp_path):
     assert [r["table_name"] for r in rows] == ["open_issue", "open_issue_by_audit", "audit_open_load"]
     assert rows[2]["n_rows"] == read_table(spark, sf001, "auditing").count()
     assert rows[0]["n_rows"] == read_table(spark, sf001, "issue").where(F.col("is_open") != 0).count()
+
+
+def test_quality_gate_reports_all_then_raises(spark, sf001):
+    import pytest
+
+    from auditlake.operators.checks import GateFailed
+    from auditlake.plans import quality
+
+    summary = {r["check_name"]: r for r in quality.data_quality_report(spark, sf001).collect()}
+    assert len(summary) == 6
+    failing_blocking = [n for n, r in summary.items() if not r["passed"] and n in quality.BLOCKING_CHECKS]
+    if failing_blocking:
+        with pytest.raises(GateFailed) as err:
+            quality.run_quality_gate(spark, sf001)
+        assert len(err.value.summary) == 6
+    else:
+        assert len(quality.run_quality_gate(spark, sf001)) == 6
+
+
+def test_freshness_gate_raises_after_summary(spark, sf001):
+    import datetime as dt
+
+    import pytest
+
+    from auditlake.operators.checks import GateFailed
+    from auditlake.plans import quality
+
+    with pytest.raises(GateFailed) as err:
+        quality.run_task_freshness_gate(spark, sf001, dt.date(1990, 1, 1))
+    assert len(err.value.summary) == 12
+
+
+def test_sync_totals_per_action(spark, sf001, tmp_path):
+    from auditlake.plans import accounts
+
+    plan = accounts.sync_user_accounts(spark, sf001, str(tmp_path))
+    totals = {r["action"]: r["n"] for r in accounts.sync_totals(plan).collect()}
+    assert totals.get("create", 0) == totals.get("grant", 0)
+    assert sum(totals.values()) == plan.count()
