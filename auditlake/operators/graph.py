@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from auditlake.sources.workspace import materialize
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return materialize(df, "components")
-
-
 def bipartite_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Smallest node id of each node's component in a node-group bipartite graph.
 
@@ -22,8 +18,8 @@ def bipartite_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     one.  Rounds stop when no label changes; labels are written out every round.
     Returns ``node, component``.
     """
-    edges = _cut(links.select("node", "group").distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    edges = materialize(links.select("node", "group").distinct(), "components")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "components")
     for _ in range(max_rounds):
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
@@ -32,8 +28,8 @@ def bipartite_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
             F.least("label", F.coalesce("nlabel", "label")).alias("label"),
             (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed"),
         )
-        updated = _cut(updated)
-        if updated.where("_changed").isEmpty():
+        updated, stats = materialize(updated, "components", n_changed=F.count_if(F.col("_changed")))
+        if not stats["n_changed"]:
             return updated.select("node", F.col("label").alias("component"))
         labels = updated.drop("_changed")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -25,6 +25,10 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
     return materialize(df, "tree_level")
 
 
+def _cut_counting(df: DataFrame, **metrics):
+    return materialize(df, "tree_level", n=F.count(F.lit(1)), **metrics)
+
+
 def walk_down(
     children: DataFrame,
     roots: DataFrame,
@@ -44,8 +48,8 @@ def walk_down(
     for _ in range(max_levels):
         parents = level.select([F.col(c).alias(f"p_{c}") for c in level.columns])
         joined = children.join(parents, children["parent_id"] == parents["p_id"], "inner")
-        level = _cut_lineage(step(joined).select(*roots.columns))
-        if level.isEmpty():
+        level, stats = _cut_counting(step(joined).select(*roots.columns))
+        if not stats["n"]:
             break
         levels.append(level)
     else:
@@ -81,11 +85,7 @@ def ancestor_closure(nodes: DataFrame, max_levels: int = 10_000) -> DataFrame:
     ).distinct()
     levels = [self_rows]
     for _ in range(max_levels):
-        level = _cut_lineage(level)
-        stats = level.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("ancestor_id") == F.col("node_id")).alias("n_cycles"),
-        ).first()
+        level, stats = _cut_counting(level, n_cycles=F.count_if(F.col("ancestor_id") == F.col("node_id")))
         if stats["n_cycles"]:
             raise CycleError("parent chain revisits a node: the tree has a cycle")
         if stats["n"] == 0:

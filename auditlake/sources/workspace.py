@@ -55,12 +55,21 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/auditlake/scratch/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, **metrics):
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage (a lost executor recomputes from the written files) and gives the
-    optimizer real size statistics, so small results can be broadcast by size.
+    optimizer real size statistics, so small results can be broadcast by size.  With
+    ``metrics`` (name -> aggregate Column) the aggregates are computed while writing and
+    returned as a dict, so no extra pass over the data is needed.
     """
+    from pyspark.sql import Observation
+
     path = scratch_path(df.sparkSession, "materialized", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if not metrics:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    observation = Observation(f"materialize_{uuid.uuid4().hex[:8]}")
+    df.observe(observation, *[col.alias(key) for key, col in metrics.items()]).write.parquet(path)
+    values = observation.get
+    return df.sparkSession.read.parquet(path), {k: values.get(k) for k in metrics}
