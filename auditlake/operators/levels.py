@@ -21,10 +21,6 @@ class CycleError(RuntimeError):
     """A parent chain returns to a node it already visited."""
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    return materialize(df, "tree_level")
-
-
 def _cut_counting(df: DataFrame, **metrics):
     return materialize(df, "tree_level", n=F.count(F.lit(1)), **metrics)
 
@@ -43,7 +39,7 @@ def walk_down(
     reached from a root (orphans, nodes under a missing parent, cycles) are not visited.
     Returns the union of all levels.
     """
-    level = _cut_lineage(roots)
+    level = roots
     levels = [level]
     for _ in range(max_levels):
         parents = level.select([F.col(c).alias(f"p_{c}") for c in level.columns])
