@@ -1,5 +1,5 @@
 """Jobs and registered queries.  Every public job takes ``(spark, source_dir)``.
 
-Reference SQL constants beside the jobs state, in DuckDB's dialect over views named
+Expected-result SQL constants beside the jobs state, in DuckDB's dialect over views named
 like the source tables, what a job returns; the tests compare the two.
 """

@@ -233,7 +233,7 @@ def _string_columns_sql(source_dir: str, table: str) -> list[str]:
 
 
 def scan_slashed_date_columns_sql(source_dir: str) -> str:
-    """Reference SQL for ``scan_slashed_date_columns`` (columns depend on the tables)."""
+    """Expected-result SQL for ``scan_slashed_date_columns`` (columns depend on the tables)."""
     parts = []
     for table in SLASHED_SCAN_TABLES:
         for col in _string_columns_sql(source_dir, table):

@@ -64,7 +64,7 @@ def _duck_columns(source_dir: str, table: str) -> list[tuple[str, str]]:
 
 
 def discover_source_schema_sql(source_dir: str) -> str:
-    """Reference SQL for ``discover_source_schema`` built from the files' columns."""
+    """Expected-result SQL for ``discover_source_schema`` built from the files' columns."""
     rows = []
     for table in ALL_SOURCE_TABLES:
         for pos, (col, typ) in enumerate(_duck_columns(source_dir, table), start=1):
@@ -77,7 +77,7 @@ def discover_source_schema_sql(source_dir: str) -> str:
 
 
 def schema_drift_report_sql(source_dir: str) -> str:
-    """Reference SQL for ``schema_drift_report`` built from the files' columns."""
+    """Expected-result SQL for ``schema_drift_report`` built from the files' columns."""
     rows = []
     for table in ("auditing", "issue"):
         for col, typ in _duck_columns(source_dir, table):

@@ -1,4 +1,4 @@
-"""Jobs paired with the reference SQL that states their result."""
+"""Jobs paired with the expected-result SQL that states their result."""
 
 from auditlake.plans import dimensions as dim
 from auditlake.plans import quality as qa
@@ -72,7 +72,7 @@ STATIC = {
     "refresh_models_in_order": (db.refresh_models_in_order, db.REFRESH_MODELS_IN_ORDER_SQL),
 }
 
-# Reference SQL whose text depends on the tables' columns: (job, sql builder of source_dir).
+# Expected-result SQL whose text depends on the tables' columns: (job, sql builder of source_dir).
 SCHEMA_DRIVEN = {
     "scan_slashed_date_columns": (qa.scan_slashed_date_columns, qa.scan_slashed_date_columns_sql),
     "sample_slashed_date_values": (qa.sample_slashed_date_values, qa.sample_slashed_date_values_sql),

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the SQL's rows on the sf0.01 tables."""
+"""Each job with expected-result SQL returns exactly the SQL's rows on the sf0.01 tables."""
 
 import pytest
 

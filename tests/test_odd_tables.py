@@ -1,4 +1,4 @@
-"""The jobs with reference SQL also agree on the odd copy (NULLs, repeats, repeated keys)."""
+"""The jobs with expected-result SQL also agree on the odd copy (NULLs, repeats, repeated keys)."""
 
 import os
 
