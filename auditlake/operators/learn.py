@@ -95,7 +95,7 @@ def estimate_close_days(features: DataFrame, seed: int = 7) -> Scored:
         "label", F.datediff("closed", "created").cast("double")
     )
     train, test = labelled.randomSplit([0.8, 0.2], seed)
-    gbt = GBTRegressor(maxIter=60, maxDepth=5, seed=seed, maxBins=64, lossType="absolute")
+    gbt = GBTRegressor(maxIter=40, maxDepth=3, seed=seed, maxBins=64, lossType="absolute")
     model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
     predicted = model.transform(test).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
     mae = RegressionEvaluator(metricName="mae").evaluate(predicted)
