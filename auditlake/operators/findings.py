@@ -224,3 +224,22 @@ def unaudited_planning_units(
         .select("id", "cc_sort_order", "entity_name", "au_type", "last_planned_start")
     )
 
+
+
+# Age bands of open findings in days since creation: (upper bound, label).
+AGE_BANDS = ((90, "0-90"), (180, "91-180"), (365, "181-365"))
+
+
+def open_finding_aging(issue: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open findings per normalised severity and age band (days since creation)."""
+    age = F.datediff(F.lit(as_of), parse_date_text("created_when"))
+    band = F.when(age.isNull(), F.lit("no date"))
+    for upper, label in AGE_BANDS:
+        band = band.when(age <= upper, F.lit(label))
+    band = band.otherwise(F.lit("over 365"))
+    return (
+        open_findings(issue)
+        .select(normalized_severity().alias("severity"), band.alias("age_band"), age.alias("age_days"))
+        .groupBy("severity", "age_band")
+        .agg(F.count(F.lit(1)).alias("n_open"), F.max("age_days").alias("max_age_days"))
+    )

@@ -139,3 +139,29 @@ def audit_cycle_time(transitions: DataFrame, bridge: DataFrame, closed_status: s
             F.avg("cycle_days").alias("mean_days"),
         )
     )
+
+
+def transition_matrix(transitions: DataFrame) -> DataFrame:
+    """Number of changes and of distinct audits per (from_status, to_status) pair."""
+    per_audit = transitions.groupBy("from_status", "to_status", "auditing_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_audit.groupBy("from_status", "to_status").agg(
+        F.sum("_n").cast("bigint").alias("n_transitions"), F.count(F.lit(1)).alias("n_audits")
+    )
+
+
+def reopened_audits(transitions: DataFrame, wal_state: DataFrame) -> DataFrame:
+    """Audits that left a final status (closed, cancelled) for a non-final one.
+
+    Per audit: the number of such reopenings and the date of the last one.
+    """
+    final = wal_state.select(F.col("name").alias("_status"), (F.col("is_final") == 1).alias("_final")).dropDuplicates(
+        ["_status"]
+    )
+    flagged = (
+        transitions.join(F.broadcast(final.select(F.col("_status").alias("from_status"), F.col("_final").alias("_from_final"))), "from_status", "left")
+        .join(F.broadcast(final.select(F.col("_status").alias("to_status"), F.col("_final").alias("_to_final"))), "to_status", "left")
+    )
+    reopen = flagged.where(F.coalesce(F.col("_from_final"), F.lit(False)) & ~F.coalesce(F.col("_to_final"), F.lit(False)))
+    return reopen.groupBy("auditing_id").agg(
+        F.count(F.lit(1)).alias("n_reopens"), F.max("change_date").alias("last_reopened")
+    )

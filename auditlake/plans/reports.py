@@ -384,3 +384,51 @@ SELECT g.user_id, c.node_id FROM g JOIN closure c ON c.ancestor_id = g.node
 UNION
 SELECT g.user_id, u.id AS node_id FROM g JOIN audit_universe u ON g.is_global
 """
+
+
+# ---------------------------------------------------------------- process views
+
+
+def status_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How audits move through the workflow: changes and audits per status pair."""
+    return status.transition_matrix(_transitions(SourceTables(spark, source_dir)))
+
+
+STATUS_TRANSITION_MATRIX_SQL = f"""
+WITH t AS ({STATUS_TRANSITIONS_SQL})
+SELECT from_status, to_status, count(*) AS n_transitions, count(DISTINCT auditing_id) AS n_audits
+FROM t GROUP BY from_status, to_status
+"""
+
+
+def reopened_audits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audits that left a final status for a non-final one, with count and last date."""
+    t = SourceTables(spark, source_dir)
+    return status.reopened_audits(_transitions(t), t.wal_state)
+
+
+REOPENED_AUDITS_SQL = f"""
+WITH t AS ({STATUS_TRANSITIONS_SQL}),
+f AS (SELECT name, bool_or(is_final = 1) AS final FROM wal_state GROUP BY name)
+SELECT t.auditing_id, count(*) AS n_reopens, max(t.change_date) AS last_reopened
+FROM t LEFT JOIN f ff ON ff.name = t.from_status LEFT JOIN f ft ON ft.name = t.to_status
+WHERE coalesce(ff.final, FALSE) AND NOT coalesce(ft.final, FALSE)
+GROUP BY t.auditing_id
+"""
+
+
+def open_finding_aging(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open findings per severity and age band since creation, as of a reporting date."""
+    return findings.open_finding_aging(SourceTables(spark, source_dir).issue, as_of)
+
+
+OPEN_FINDING_AGING_SQL = f"""
+WITH o AS (SELECT coalesce(lower(trim(severity)), 'unknown') AS severity,
+                  CAST(date_diff('day', {date_text('created_when')}, DATE '2024-12-31') AS INTEGER) AS age
+           FROM issue WHERE {_open()})
+SELECT severity,
+       CASE WHEN age IS NULL THEN 'no date' WHEN age <= 90 THEN '0-90' WHEN age <= 180 THEN '91-180'
+            WHEN age <= 365 THEN '181-365' ELSE 'over 365' END AS age_band,
+       count(*) AS n_open, max(age) AS max_age_days
+FROM o GROUP BY 1, 2
+"""
