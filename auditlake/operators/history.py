@@ -48,24 +48,53 @@ def scd2_from_transitions(transitions: DataFrame) -> DataFrame:
 def merge_status_batch(batch: DataFrame, store_root: str, wal_state: DataFrame, batch_key: str) -> None:
     """Merge a batch of status-log rows into the type-2 status history.
 
-    The raw rows are kept in an append-only log; every audit touched by the batch is
-    recomputed from its full log, so a late back-dated entry splits or shifts the
-    intervals it falls into.  Merging the same batch again changes nothing, and a
-    merge stopped half-way is completed by merging the batch again.
+    The raw rows are kept in an append-only log.  Every audit touched by the batch is
+    recomputed from its full log (so a late back-dated entry splits or shifts the
+    intervals it falls into) and its new rows are appended as one part, stamped with a
+    merge sequence.  Readers take, per audit, the rows of its latest part; writing
+    costs only the touched audits, whatever the size of the history.  Merging the same
+    batch again changes nothing, and a merge stopped half-way is completed by merging
+    the batch again.
     """
     spark = batch.sparkSession
-    log_root, hist_root = f"{store_root}/log", f"{store_root}/history"
+    log_root, parts_root = f"{store_root}/log", f"{store_root}/history_parts"
     append_distinct(batch, log_root, batch_key)
+    if batch_key in publish.part_keys(spark, parts_root):
+        return
     log = publish.read_parts(spark, log_root, batch.schema)
     affected = batch.select("auditing_id").distinct()
     recomputed = scd2_from_transitions(status_transitions(log.join(affected, "auditing_id", "left_semi"), wal_state))
-    if publish.is_published(spark, hist_root):
-        previous = publish.read_published(spark, hist_root)
-    else:
-        previous = spark.createDataFrame([], SCD2_SCHEMA)
-    merged = previous.join(affected, "auditing_id", "left_anti").select(*recomputed.columns).unionByName(recomputed)
-    publish.publish(merged, hist_root)
+    publish.append_part(recomputed.withColumn("_seq", F.lit(publish.new_run_key())), parts_root, batch_key)
+
+
+def _history_with_seq(spark: SparkSession, store_root: str) -> DataFrame:
+    schema = SCD2_SCHEMA + ", _seq string"
+    base_root = f"{store_root}/history_base"
+    watermark = None
+    frames = []
+    if publish.is_published(spark, base_root):
+        latest = publish.latest_version(spark, base_root)
+        watermark = latest.rsplit("/", 1)[-1].split("-")[1]
+        frames.append(spark.read.schema(schema).parquet(latest))
+    parts = publish.read_parts(spark, f"{store_root}/history_parts", schema)
+    if watermark is not None:
+        parts = parts.where(F.col("_seq") > F.lit(watermark))
+    frames.append(parts)
+    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    newest = rows.groupBy("auditing_id").agg(F.max("_seq").alias("_seq"))
+    return rows.join(newest, ["auditing_id", "_seq"])
 
 
 def read_status_history(spark: SparkSession, store_root: str) -> DataFrame:
-    return publish.read_published(spark, f"{store_root}/history")
+    """The current type-2 history: per audit, the rows of its latest merge."""
+    return _history_with_seq(spark, store_root).select(
+        "source_id", "auditing_id", "status", "valid_from", "valid_to", "is_current"
+    )
+
+
+def compact_status_history(spark: SparkSession, store_root: str) -> None:
+    """Publish the merged history as a base snapshot; later reads skip older parts."""
+    merged = _history_with_seq(spark, store_root)
+    top = merged.agg(F.max("_seq")).first()[0]
+    if top is not None:
+        publish.publish(merged, f"{store_root}/history_base", top)

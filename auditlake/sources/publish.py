@@ -146,9 +146,11 @@ def append_part(df: DataFrame, table_root: str, part_key: str) -> int | None:
     return int(observation.get.get("n_rows") or 0)
 
 
-def read_parts(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """All complete parts of an append-only table (empty with ``schema`` if none)."""
-    paths = sorted(_complete_parts(spark, table_root).values())
+def read_parts(spark: SparkSession, table_root: str, schema, after_key: str | None = None) -> DataFrame:
+    """Complete parts of an append-only table (empty with ``schema`` if none), only
+    those with a key greater than ``after_key`` when given."""
+    parts = _complete_parts(spark, table_root)
+    paths = sorted(p for k, p in parts.items() if after_key is None or k > after_key)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -45,31 +45,63 @@ def current_status_stream(
     """Keep one row per audit with its latest status (latest change_date, then id).
 
     Spark's state store keeps the running latest row per audit; each micro-batch's
-    changed audits are merged into the published table (old rows of those audits
-    replaced).  No watermark: late, back-dated rows are never dropped, and an older row
-    never replaces a later status because the latest is chosen by (change_date, id).
+    changed audits are appended as one part keyed by the batch id, so a write costs
+    only the changes.  Readers merge the parts (``read_current_status``).  No
+    watermark: late, back-dated rows are never dropped, and an older row never replaces
+    a later status because the latest is chosen by (change_date, id).
     """
     log = spark.readStream.schema(schema).parquet(folder)
     latest = (
         log.where(F.col("wal_state_id").isNotNull())
         .groupBy("auditing_id")
-        .agg(F.max_by(F.struct("wal_state_id", "change_date"), F.struct("change_date", "id")).alias("l"))
-        .select("auditing_id", F.col("l.wal_state_id").alias("wal_state_id"), F.col("l.change_date").alias("change_date"))
+        .agg(F.max_by(F.struct("wal_state_id", "change_date", "id"), F.struct("change_date", "id")).alias("l"))
+        .select(
+            "auditing_id",
+            F.col("l.wal_state_id").alias("wal_state_id"),
+            F.col("l.change_date").alias("change_date"),
+            F.col("l.id").alias("id"),
+        )
     )
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        s = changed.sparkSession
-        key = _batch_key(batch_id)
-        if key in publish.published_run_keys(s, table_root):
-            return
-        if publish.is_published(s, table_root):
-            old = publish.read_published(s, table_root)
-            merged = old.join(changed.select("auditing_id"), "auditing_id", "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        publish.publish(merged, table_root, key)
-
-    return _start(latest, merge, checkpoint, "update", available_now)
+    def append_changes(changed: DataFrame, batch_id: int) -> None:
+        publish.append_part(changed, f"{table_root}/parts", _batch_key(batch_id))
+
+    return _start(latest, append_changes, checkpoint, "update", available_now)
+
+
+CURRENT_STATUS_SCHEMA = "auditing_id bigint, wal_state_id int, change_date date, id bigint"
+
+
+def _current_status_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    base_root = f"{table_root}/base"
+    frames, after = [], None
+    if publish.is_published(spark, base_root):
+        latest = publish.latest_version(spark, base_root)
+        after = latest.rsplit("/", 1)[-1].split("-")[1]
+        frames.append(spark.read.schema(CURRENT_STATUS_SCHEMA).parquet(latest))
+    frames.append(publish.read_parts(spark, f"{table_root}/parts", CURRENT_STATUS_SCHEMA, after_key=after))
+    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    merged = rows.groupBy("auditing_id").agg(
+        F.max_by(F.struct("wal_state_id", "change_date", "id"), F.struct("change_date", "id")).alias("l")
+    )
+    return merged.select(
+        "auditing_id",
+        F.col("l.wal_state_id").alias("wal_state_id"),
+        F.col("l.change_date").alias("change_date"),
+        F.col("l.id").alias("id"),
+    )
+
+
+def read_current_status(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current status per audit, merged from the base snapshot and later parts."""
+    return _current_status_rows(spark, table_root).drop("id")
+
+
+def compact_current_status(spark: SparkSession, table_root: str) -> None:
+    """Publish the merged current status as a base; later reads skip the parts it holds."""
+    keys = publish.part_keys(spark, f"{table_root}/parts")
+    if keys:
+        publish.publish(_current_status_rows(spark, table_root), f"{table_root}/base", max(keys))
 
 
 # ---------------------------------------------------------------- task freshness

@@ -33,8 +33,12 @@ def test_current_status_stream_with_late_rows_and_restart(spark, tmp_path):
     _drop(spark, [_log(4, 7, 30, D(2024, 1, 15)), _log(5, 8, 40, D(2024, 3, 1)), _log(9, 7, 50, D(2024, 2, 1))], LOG_DDL, folder, "b")
     streams.current_status_stream(spark, folder, schema, out, ckpt).awaitTermination()
     streams.current_status_stream(spark, folder, schema, out, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in publish.read_published(spark, out).collect())
+    got = sorted(tuple(r) for r in streams.read_current_status(spark, out).collect())
     assert got == [(7, 50, D(2024, 2, 1)), (8, 40, D(2024, 3, 1))]
+    streams.compact_current_status(spark, out)
+    _drop(spark, [_log(6, 8, 10, D(2024, 1, 1))], LOG_DDL, folder, "c")
+    streams.current_status_stream(spark, folder, schema, out, ckpt).awaitTermination()
+    assert sorted(tuple(r) for r in streams.read_current_status(spark, out).collect()) == got
 
 
 def test_findings_by_day_counts_once_across_restarts(spark, tmp_path):
@@ -77,12 +81,17 @@ def test_scd2_merge_handles_back_dated_rows_and_repeats(spark, tmp_path):
     b2 = spark.createDataFrame([_log(3, 7, 20, D(2024, 2, 1))], LOG_DDL)
     for _ in range(2):
         history.merge_status_batch(b2, store, states, "b2")
+    history.compact_status_history(spark, store)
     got = sorted(tuple(r) for r in history.read_status_history(spark, store).collect())
     assert got == [
         (1, 7, "A", D(2024, 1, 1), D(2024, 2, 1), False),
         (2, 7, "A", D(2024, 3, 1), None, True),
         (3, 7, "B", D(2024, 2, 1), D(2024, 3, 1), False),
     ]
+    b3 = spark.createDataFrame([_log(4, 7, 30, D(2024, 4, 1)), _log(5, 9, 10, D(2024, 1, 1))], LOG_DDL)
+    history.merge_status_batch(b3, store, states, "b3")
+    after = sorted(tuple(r) for r in history.read_status_history(spark, store).collect())
+    assert len(after) == 5 and (2, 7, "A", D(2024, 3, 1), D(2024, 4, 1), False) in after
 
 
 def test_append_distinct_treats_nulls_as_equal(spark, tmp_path):
