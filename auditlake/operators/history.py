@@ -12,14 +12,24 @@ from auditlake.sources import publish
 SCD2_SCHEMA = "source_id bigint, auditing_id bigint, status string, valid_from date, valid_to date, is_current boolean"
 
 
-def append_distinct(batch: DataFrame, table_root: str, batch_key: str) -> int | None:
+def append_distinct(batch: DataFrame, table_root: str, batch_key: str, prune_on: str | None = None) -> int | None:
     """Append the rows of ``batch`` not yet in the table, each distinct row once.
 
     Rows compare with NULLs equal (set difference).  Re-running a batch, or rerunning
-    it after a stop mid-write, leaves the table unchanged.
+    it after a stop mid-write, leaves the table unchanged.  With ``prune_on`` (a column
+    such as the scheduled time) only existing rows inside the batch's range of that
+    column are compared - equal rows share its value - and the range filter reaches the
+    Parquet reader, so a batch does not read the whole history.
     """
     spark = batch.sparkSession
     existing = publish.read_parts(spark, table_root, batch.schema)
+    if prune_on is not None:
+        c = F.col(prune_on)
+        lo, hi, n_null = batch.agg(F.min(c), F.max(c), F.count_if(c.isNull())).first()
+        keep = c.between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+        if n_null:
+            keep = keep | c.isNull()
+        existing = existing.where(keep)
     return publish.append_part(batch.subtract(existing), table_root, batch_key)
 
 

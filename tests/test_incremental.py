@@ -104,3 +104,8 @@ def test_append_distinct_treats_nulls_as_equal(spark, tmp_path):
     history.append_distinct(b2, root, "b2")
     got = sorted((tuple(r) for r in history.read_appended(spark, root, ddl).collect()), key=repr)
     assert got == sorted([("T", None, 1), ("U", "q", None), ("V", None, None)], key=repr)
+    pruned = str(tmp_path / "pruned")
+    for key, b in (("b1", b1), ("b2", b2), ("b2x", b2)):
+        history.append_distinct(b, pruned, key, prune_on="n")
+    got = sorted((tuple(r) for r in history.read_appended(spark, pruned, ddl).collect()), key=repr)
+    assert got == sorted([("T", None, 1), ("U", "q", None), ("V", None, None)], key=repr)
