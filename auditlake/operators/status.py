@@ -14,13 +14,14 @@ from auditlake.operators.sequence import with_neighbors
 
 
 def status_names(wal_state: DataFrame) -> DataFrame:
-    """Lookup ``wal_state_id -> status`` (a fixed, ten-row table)."""
+    """Lookup ``wal_state_id -> status``.  The workflow-state table is small, so Spark
+    broadcasts it by its measured size; no hint is forced."""
     return wal_state.select(F.col("id").alias("wal_state_id"), F.col("name").alias("status"))
 
 
 def _name_of(states: DataFrame, df: DataFrame, id_col: str, out: str) -> DataFrame:
     lookup = states.select(F.col("wal_state_id").alias(f"_{out}_id"), F.col("status").alias(out))
-    return df.join(F.broadcast(lookup), df[id_col] == lookup[f"_{out}_id"], "left").drop(f"_{out}_id")
+    return df.join(lookup, df[id_col] == lookup[f"_{out}_id"], "left").drop(f"_{out}_id")
 
 
 def status_transitions(log: DataFrame, wal_state: DataFrame) -> DataFrame:
@@ -158,8 +159,9 @@ def reopened_audits(transitions: DataFrame, wal_state: DataFrame) -> DataFrame:
         ["_status"]
     )
     flagged = (
-        transitions.join(F.broadcast(final.select(F.col("_status").alias("from_status"), F.col("_final").alias("_from_final"))), "from_status", "left")
-        .join(F.broadcast(final.select(F.col("_status").alias("to_status"), F.col("_final").alias("_to_final"))), "to_status", "left")
+        transitions.join(
+            final.select(F.col("_status").alias("from_status"), F.col("_final").alias("_from_final")), "from_status", "left"
+        ).join(final.select(F.col("_status").alias("to_status"), F.col("_final").alias("_to_final")), "to_status", "left")
     )
     reopen = flagged.where(F.coalesce(F.col("_from_final"), F.lit(False)) & ~F.coalesce(F.col("_to_final"), F.lit(False)))
     return reopen.groupBy("auditing_id").agg(

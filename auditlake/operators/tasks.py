@@ -49,8 +49,8 @@ def expected_names(spark: SparkSession, names=MONITORED_TASKS) -> DataFrame:
 def task_freshness(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, names=MONITORED_TASKS) -> DataFrame:
     """One row per expected task: date of its latest start ('' if never) and pass flag.
 
-    Only the expected names are scanned (the filter reaches the Parquet reader); the
-    expected list is a parameter of fixed, small size.
+    Only the expected names are scanned (the filter reaches the Parquet reader), and
+    the aggregated side (one row per expected name) is broadcast by its size.
     """
     spark = history.sparkSession
     latest = (
@@ -58,7 +58,7 @@ def task_freshness(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, names=MON
         .groupBy("name")
         .agg(F.max("query_start_time").alias("last_start"))
     )
-    expected = F.broadcast(expected_names(spark, names))
+    expected = expected_names(spark, names)
     last_date = F.coalesce(F.date_format("last_start", "yyyy-MM-dd"), F.lit(""))
     return (
         expected.join(latest, expected["task_name"] == latest["name"], "left")

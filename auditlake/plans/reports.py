@@ -355,7 +355,7 @@ def audit_status_timing_input(spark: SparkSession, source_dir: str) -> DataFrame
         trans.join(audits, "auditing_id", "left")
         .join(leads, "leading_auditor_id", "left")
         .join(users, "changed_by", "left")
-        .join(F.broadcast(ranks), "to_status", "left")
+        .join(ranks, "to_status", "left")
         .join(current, "auditing_id", "left")
         .join(locations, "auditing_id", "left")
         .select(

@@ -130,7 +130,7 @@ def freshness_from_latest(
         if publish.is_published(spark, table_root)
         else spark.createDataFrame([], "name string, last_start timestamp_ntz")
     )
-    expected = F.broadcast(expected_names(spark, names))
+    expected = expected_names(spark, names)
     last_date = F.coalesce(F.date_format("last_start", "yyyy-MM-dd"), F.lit(""))
     return (
         expected.join(latest, expected["task_name"] == latest["name"], "left")
