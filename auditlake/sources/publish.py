@@ -154,3 +154,10 @@ def read_parts(spark: SparkSession, table_root: str, schema, after_key: str | No
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def snapshot_table(df: DataFrame, columns: list[str], table_root: str, run_key: str | None = None) -> DataFrame:
+    """Save chosen columns of a result as a published table for later steps, and return
+    the saved rows (later steps read the snapshot, not the changing source)."""
+    result = publish(df.select(*columns), table_root, run_key)
+    return df.sparkSession.read.parquet(result.version_path)
