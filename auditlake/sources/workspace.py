@@ -21,20 +21,24 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registered with the SparkContext."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    Uses the folder the SparkContext already has, else ``spark.checkpoint.dir``; only a
+    local session with neither gets a private temporary folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared checkpoint folder"
             )
         root = tempfile.mkdtemp(prefix="auditlake-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def _session_key(spark: SparkSession) -> str:
