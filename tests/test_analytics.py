@@ -104,3 +104,26 @@ def test_close_days_model_quality(spark, sf001):
     result = an.close_days_model(spark, sf001)
     assert result.holdout_metric <= 0.8 * result.baseline_metric
     assert all(r["predicted_days"] >= 0 for r in result.scores.collect())
+
+
+def test_sample_per_division_sizes_and_determinism(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from auditlake.operators.organisation import audit_division_bridge, finding_divisions
+    from auditlake.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf001)
+    bridge = audit_division_bridge(t.auditing, t.contains_pu, t.audit_universe)
+    membership = finding_divisions(t.issue.select(F.col("id").alias("finding_id"), "auditing_id"), bridge)
+    sizes = {r[0]: r[1] for r in membership.groupBy("division").count().collect()}
+    allowed = {(r[0], r[1]) for r in membership.select("division", "finding_id").collect()}
+    a = rp.sample_findings_for_review(spark, sf001, k=25, seed=1).collect()
+    b = rp.sample_findings_for_review(spark, sf001, k=25, seed=1).collect()
+    c = rp.sample_findings_for_review(spark, sf001, k=25, seed=2).collect()
+    assert sorted(a) == sorted(b)
+    assert sorted(a) != sorted(c)
+    per = {}
+    for division, finding in a:
+        assert (division, finding) in allowed
+        per.setdefault(division, set()).add(finding)
+    assert {d: len(v) for d, v in per.items()} == {d: min(25, n) for d, n in sizes.items()}
