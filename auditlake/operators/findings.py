@@ -243,3 +243,33 @@ def open_finding_aging(issue: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
         .groupBy("severity", "age_band")
         .agg(F.count(F.lit(1)).alias("n_open"), F.max("age_days").alias("max_age_days"))
     )
+
+
+def planning_unit_coverage(
+    universe: DataFrame,
+    contains_pu: DataFrame,
+    auditing: DataFrame,
+    since: dt.date = dt.date(2024, 1, 1),
+    unit_types: tuple[str, ...] = ("Entity", "Process"),
+) -> DataFrame:
+    """Per division: planning units, units linked to an audit planned to start on or
+    after ``since``, and the covered share."""
+    from auditlake.functions.codes import decode_division
+
+    starts = auditing.select(F.col("id").alias("auditing_id"), parse_date_text("planned_start_date").alias("start"))
+    covered = (
+        contains_pu.select("auditing_id", "planning_unit_id")
+        .join(starts.where(F.col("start") >= F.lit(since)), "auditing_id")
+        .select(F.col("planning_unit_id").alias("id"))
+        .distinct()
+        .withColumn("covered", F.lit(True))
+    )
+    units = universe.where(F.col("au_type").isin(list(unit_types))).select(
+        "id", decode_division("cc_sort_order").alias("division")
+    )
+    return (
+        units.join(covered, "id", "left")
+        .groupBy("division")
+        .agg(F.count(F.lit(1)).alias("n_units"), F.count_if(F.col("covered").isNotNull()).alias("n_covered"))
+        .withColumn("coverage", F.col("n_covered") / F.col("n_units"))
+    )

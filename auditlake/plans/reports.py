@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import access, findings, hierarchy, organisation, status
 from auditlake.plans.dimensions import ENTITY_TREE_SQL
-from auditlake.plans.sql import bridge_cte, date_text, manual_tree_cte
+from auditlake.plans.sql import bridge_cte, date_text, division_case, manual_tree_cte
 from auditlake.sources.tables import SourceTables
 
 AS_OF = dt.date(2024, 12, 31)
@@ -432,3 +432,20 @@ SELECT severity,
        count(*) AS n_open, max(age) AS max_age_days
 FROM o GROUP BY 1, 2
 """
+
+
+def planning_unit_coverage_by_division(
+    spark: SparkSession, source_dir: str, since: dt.date = dt.date(2024, 1, 1)
+) -> DataFrame:
+    """Audit-universe coverage: planning units per division with an audit planned since the cut-off."""
+    t = SourceTables(spark, source_dir)
+    return findings.planning_unit_coverage(t.audit_universe, t.contains_pu, t.auditing, since)
+
+
+PLANNING_UNIT_COVERAGE_BY_DIVISION_SQL = f"""
+WITH c AS (SELECT DISTINCT cp.planning_unit_id AS id FROM contains_pu cp JOIN auditing a ON a.id = cp.auditing_id
+           WHERE {date_text('a.planned_start_date')} >= DATE '2024-01-01'),
+u AS (SELECT id, {division_case('cc_sort_order')} AS division FROM audit_universe WHERE au_type IN ('Entity', 'Process'))
+SELECT u.division, count(*) AS n_units, count(c.id) AS n_covered, count(c.id) / count(*) AS coverage
+FROM u LEFT JOIN c ON c.id = u.id GROUP BY u.division
+"""

@@ -58,6 +58,9 @@ STATIC = {
     "status_transition_matrix": (rp.status_transition_matrix, rp.STATUS_TRANSITION_MATRIX_SQL),
     "reopened_audits": (rp.reopened_audits, rp.REOPENED_AUDITS_SQL),
     "open_finding_aging": (rp.open_finding_aging, rp.OPEN_FINDING_AGING_SQL),
+    "planning_unit_coverage_by_division": (
+        rp.planning_unit_coverage_by_division, rp.PLANNING_UNIT_COVERAGE_BY_DIVISION_SQL,
+    ),
     "conform_to_target_schema": (cl.conform_to_target_schema, cl.CONFORM_TO_TARGET_SCHEMA_SQL),
     "coerce_flag_columns": (cl.coerce_flag_columns, cl.COERCE_FLAG_COLUMNS_SQL),
     "fill_integer_nulls": (cl.fill_integer_nulls, cl.FILL_INTEGER_NULLS_SQL),
