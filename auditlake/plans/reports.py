@@ -449,3 +449,26 @@ u AS (SELECT id, {division_case('cc_sort_order')} AS division FROM audit_univers
 SELECT u.division, count(*) AS n_units, count(c.id) AS n_covered, count(c.id) / count(*) AS coverage
 FROM u LEFT JOIN c ON c.id = u.id GROUP BY u.division
 """
+
+
+AUDIT_STATUS_TIMING_INPUT_SQL = f"""
+WITH t AS ({STATUS_TRANSITIONS_SQL}),
+si AS ({AUDIT_STATUS_INPUT_SQL}),
+loc AS (SELECT d.auditing_id, u.city, u.postal_code, u.country, u.country_code, u.cc_sort_order
+        FROM (SELECT DISTINCT auditing_id, planning_unit_id FROM contains_pu) d
+        JOIN audit_universe u ON u.id = d.planning_unit_id)
+SELECT u.city, u.postal_code, u.country, u.country_code, u.cc_sort_order, a.a_number AS audit_number,
+       a.title AS audit_title, si.status AS audit_status, ws.ws_sort_order,
+       CASE WHEN b.id IS NULL THEN NULL ELSE concat_ws(' ', b.firstname, b.lastname) END AS lead_auditor,
+       CASE WHEN wu.id IS NULL THEN NULL ELSE concat_ws(' ', wu.firstname, wu.lastname) END AS auditor,
+       strftime(l.entered_at, '%Y-%m-%d %H:%M:%S') AS metatime, t.from_status, t.to_status, ws.ws_status_rank,
+       t.change_date
+FROM t
+LEFT JOIN wal_state_log l ON l.id = t.id
+LEFT JOIN auditing a ON a.id = t.auditing_id
+LEFT JOIN auditor b ON b.id = a.leading_auditor_id
+LEFT JOIN wal_user wu ON wu.id = l.changed_by
+LEFT JOIN wal_state ws ON ws.name = t.to_status
+LEFT JOIN si ON si.auditing_id = t.auditing_id
+LEFT JOIN loc u ON u.auditing_id = t.auditing_id
+"""

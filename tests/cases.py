@@ -58,6 +58,7 @@ STATIC = {
     "status_transition_matrix": (rp.status_transition_matrix, rp.STATUS_TRANSITION_MATRIX_SQL),
     "reopened_audits": (rp.reopened_audits, rp.REOPENED_AUDITS_SQL),
     "open_finding_aging": (rp.open_finding_aging, rp.OPEN_FINDING_AGING_SQL),
+    "audit_status_timing_input": (rp.audit_status_timing_input, rp.AUDIT_STATUS_TIMING_INPUT_SQL),
     "planning_unit_coverage_by_division": (
         rp.planning_unit_coverage_by_division, rp.PLANNING_UNIT_COVERAGE_BY_DIVISION_SQL,
     ),
