@@ -15,6 +15,7 @@ never visible because only complete versions are read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ STATUS_LOG_PATCHES = ((109612, dt.date(2023, 5, 15)),)
 
 REPORT_SCHEMA = "table_name string, n_rows bigint, status string"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableResult:
@@ -62,7 +65,9 @@ def _reload_one(spark, t: SourceTables, name: str, target_root: str, run_key: st
             return TableResult(name, n, "published")
         result = publish.publish(cleaned_table(t, name, patches), root, run_key)
         return TableResult(name, result.n_rows, "published")
-    except Exception:  # a failed table keeps its previous copy; the others go on
+    except Exception:
+        # A failed table keeps its previous published copy; the other tables go on.
+        log.exception("reload of %s failed", name)
         return TableResult(name, None, "failed")
 
 

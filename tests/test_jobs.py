@@ -97,3 +97,15 @@ def test_sync_totals_per_action(spark, sf001, tmp_path):
     totals = {r["action"]: r["n"] for r in accounts.sync_totals(plan).collect()}
     assert totals.get("create", 0) == totals.get("grant", 0)
     assert sum(totals.values()) == plan.count()
+
+
+def test_failed_table_keeps_previous_copy(spark, sf001, tmp_path):
+    from auditlake.sources import publish
+
+    root = str(tmp_path / "replica")
+    first = {r.table_name: r for r in reload.replicate_tables(spark, sf001, root, tables=("wal_state",))}
+    assert first["wal_state"].status == "published"
+    missing = str(tmp_path / "no_such_extract")
+    again = {r.table_name: r for r in reload.replicate_tables(spark, missing, root, tables=("wal_state",))}
+    assert again["wal_state"].status == "failed" and again["wal_state"].n_rows is None
+    assert publish.read_published(spark, f"{root}/wal_state").count() == first["wal_state"].n_rows
