@@ -94,9 +94,14 @@ def results_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
     return spark.createDataFrame([(r.table_name, r.n_rows, r.status) for r in results], REPORT_SCHEMA)
 
 
-def replicate_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the hourly reload into the session's warehouse and report per table."""
-    results = replicate_tables(spark, source_dir, f"{warehouse_root(spark)}/replica")
+def replicate_source_tables(spark: SparkSession, source_dir: str, run_key: str | None = None) -> DataFrame:
+    """Run the hourly reload into the session's warehouse and report per table.
+
+    Pass the schedule's run key (for example ``20250101T10``) to make a rerun of the
+    same hour resume: tables that run already published are kept, the rest reloaded.
+    """
+    root = f"{warehouse_root(spark)}/replica"
+    results = replicate_tables(spark, source_dir, root, run_key, resume=run_key is not None)
     return results_frame(spark, results)
 
 

@@ -109,3 +109,9 @@ def test_failed_table_keeps_previous_copy(spark, sf001, tmp_path):
     again = {r.table_name: r for r in reload.replicate_tables(spark, missing, root, tables=("wal_state",))}
     assert again["wal_state"].status == "failed" and again["wal_state"].n_rows is None
     assert publish.read_published(spark, f"{root}/wal_state").count() == first["wal_state"].n_rows
+
+
+def test_reload_with_run_key_resumes(spark, sf001):
+    first = {r["table_name"]: r["n_rows"] for r in reload.replicate_source_tables(spark, sf001, "20250101T10").collect()}
+    again = {r["table_name"]: (r["n_rows"], r["status"]) for r in reload.replicate_source_tables(spark, sf001, "20250101T10").collect()}
+    assert again == {k: (v, "published") for k, v in first.items()}
