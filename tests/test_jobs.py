@@ -115,3 +115,48 @@ def test_reload_with_run_key_resumes(spark, sf001):
     first = {r["table_name"]: r["n_rows"] for r in reload.replicate_source_tables(spark, sf001, "20250101T10").collect()}
     again = {r["table_name"]: (r["n_rows"], r["status"]) for r in reload.replicate_source_tables(spark, sf001, "20250101T10").collect()}
     assert again == {k: (v, "published") for k, v in first.items()}
+
+
+def _write_tables(spark, folder, tables):
+    for name, (rows, ddl) in tables.items():
+        spark.createDataFrame(rows, ddl).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_failed_gate_keeps_previous_copies(spark, tmp_path):
+    from auditlake.sources import publish
+
+    uni_ddl = "id long, parent_id long, cc_sort_order string, entity_name string, au_type string"
+    g_ddl = "id long, parent_id long, code string, title string"
+    common = {
+        "auditing": ([(1,), (2,)], "id long"),
+        "contains_pu": ([(1, 30), (2, 31)], "auditing_id long, planning_unit_id long"),
+    }
+    clean = dict(common)
+    clean["guideline"] = ([(1, None, " 001", "M"), (2, 1, " 001", "C"), (3, 2, " 001", "P")], g_ddl)
+    clean["audit_universe"] = (
+        [(10, None, "   1", "D", "Division"), (20, 10, "   1    1", "B", "Business Unit"),
+         (30, 20, "   1    1    1", "E", "Entity"), (31, 20, "   1    1    2", "F", "Entity")],
+        uni_ddl,
+    )
+    dirty = dict(clean)
+    dirty["audit_universe"] = (clean["audit_universe"][0] + [(21, 10, "   1   9", "B9", "Business Unit")], uni_ddl)
+    src_clean, src_dirty, root = str(tmp_path / "clean"), str(tmp_path / "dirty"), str(tmp_path / "dims")
+    _write_tables(spark, src_clean, clean)
+    _write_tables(spark, src_dirty, dirty)
+
+    first = {r["table_name"]: r for r in dashboards.rebuild_audit_dimensions(spark, src_clean, root).collect()}
+    assert all(r["published"] for r in first.values())
+    second = {r["table_name"]: r for r in dashboards.rebuild_audit_dimensions(spark, src_dirty, root).collect()}
+    assert second["entity_master_list"]["published"] and second["entity_master_list"]["n_rows"] == 5
+    assert not second["division_tree"]["published"] and second["division_tree"]["n_rows"] is None
+    assert not second["audit_division_bridge"]["published"]
+    kept = publish.read_published(spark, f"{root}/division_tree").count()
+    assert kept == first["division_tree"]["n_rows"]
+
+    repeated = dict(clean)
+    repeated["guideline"] = ([(1, None, " 001", "M"), (2, 1, " 001", "C"), (3, 1, " 001", "C2")], g_ddl)
+    src_rep = str(tmp_path / "repeated")
+    _write_tables(spark, src_rep, repeated)
+    third = {r["table_name"]: r for r in dashboards.rebuild_audit_dimensions(spark, src_rep, root).collect()}
+    assert third["manual_tree"]["published"]
+    assert [n for n, r in third.items() if r["published"]] == ["manual_tree"]
