@@ -161,3 +161,11 @@ def snapshot_table(df: DataFrame, columns: list[str], table_root: str, run_key:
     the saved rows (later steps read the snapshot, not the changing source)."""
     result = publish(df.select(*columns), table_root, run_key)
     return df.sparkSession.read.parquet(result.version_path)
+
+
+def register_view(spark: SparkSession, table_root: str, view_name: str) -> DataFrame:
+    """Expose the newest complete version of a published table as a temporary view, so
+    report SQL can read it by name (``SELECT ... FROM view_name``)."""
+    df = read_published(spark, table_root)
+    df.createOrReplaceTempView(view_name)
+    return df

@@ -270,3 +270,11 @@ def test_recommended_partitions_scale_with_input():
     assert shuffle_partitions_for(100 * 1024**4, 4000) == 409600
     assert shuffle_partitions_for(1024, 8) == 16
     assert recommended_conf(8, 1024)["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_register_view_reads_latest_version(spark, tmp_path):
+    root = str(tmp_path / "v")
+    publish.publish(spark.createDataFrame([(1,)], "k long"), root)
+    publish.publish(spark.createDataFrame([(2,), (3,)], "k long"), root)
+    publish.register_view(spark, root, "published_k")
+    assert sorted(r[0] for r in spark.sql("SELECT k FROM published_k").collect()) == [2, 3]
