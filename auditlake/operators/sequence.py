@@ -6,8 +6,12 @@ partitioned on (key, order): Spark samples the sort keys, so one large group spa
 several balanced partitions ("pieces").  Neighbours are taken with a window inside each
 piece; at a piece's edges they come from the adjacent piece of the same key, found from
 the first and last row of every piece (at most two rows per key and partition).  The
-edge table is joined back on the window's own partitioning, so the rows are shuffled
-only by the range partitioning and the window.
+edge table is joined back on the window's own partitioning.
+
+The range-partitioned rows are written once, with their piece number, under the
+checkpoint folder.  Both the rows and the edge summary read that copy, so they always
+agree on the pieces: range bounds are sampled from the data, and two separate
+samplings of an input whose row order depends on an earlier shuffle could differ.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.sources.workspace import materialize
+
 
 def _default_for(data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
@@ -58,8 +64,11 @@ def with_neighbors(
             F.coalesce(F.col(c), _default_for(types[c])).alias(f"_kv{i}"),
         ]
     group = [f"_kn{i}" for i in range(len(key_cols))] + [f"_kv{i}" for i in range(len(key_cols))]
-    ranged = df.repartitionByRange(n_parts, *key_cols, *order_cols).select(
-        "*", F.spark_partition_id().alias("_piece"), *surrogate
+    ranged = materialize(
+        df.repartitionByRange(n_parts, *key_cols, *order_cols).select(
+            "*", F.spark_partition_id().alias("_piece"), *surrogate
+        ),
+        "sequence_pieces",
     )
     order = [F.col(c) for c in order_cols]
     w = Window.partitionBy(*group, "_piece").orderBy(*order)

@@ -278,3 +278,17 @@ def test_register_view_reads_latest_version(spark, tmp_path):
     publish.publish(spark.createDataFrame([(2,), (3,)], "k long"), root)
     publish.register_view(spark, root, "published_k")
     assert sorted(r[0] for r in spark.sql("SELECT k FROM published_k").collect()) == [2, 3]
+
+
+def test_neighbors_over_shuffled_input_agree_with_window(spark):
+    base = spark.range(0, 20000).select(
+        (F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50)).alias("k"),
+        (F.col("id") % 997).cast("int").alias("d"),
+        F.col("id"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("payload"),
+    )
+    shuffled = base.repartition(13).where(F.col("id") % 7 != 5)
+    got = with_neighbors(shuffled, ["k"], ["d", "id"], next_cols={"next_d": "d"})
+    w = Window.partitionBy("k").orderBy("d", "id")
+    want = shuffled.select("*", F.lead("d").over(w).alias("next_d"))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

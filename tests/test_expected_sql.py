@@ -16,3 +16,12 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_schema_driven_sql(spark, sf001, name):
     job, make_sql = SCHEMA_DRIVEN[name]
     assert_same_rows(job(spark, sf001), make_sql(sf001), sf001)
+
+
+@pytest.mark.parametrize("name", ["status_transitions", "status_durations", "status_moving_average"])
+def test_sequence_jobs_at_larger_scale(spark, data_root, name):
+    import os
+
+    sf = os.path.join(data_root, "sf0.1")
+    job, sql = STATIC[name]
+    assert_same_rows(job(spark, sf), sql, sf)
