@@ -44,16 +44,21 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file (a marker or manifest) with the given UTF-8 text."""
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a small file with the given content."""
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.create(hpath, True)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(data))
     finally:
         stream.close()
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (a marker or manifest) with the given UTF-8 text."""
+    write_file(spark, path, text.encode("utf-8"))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)
