@@ -43,8 +43,8 @@ class Model:
     def __init__(self, lanes: int, vocabulary: int):
         self.vocabulary = vocabulary
         self.seen = np.zeros(vocabulary, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
+        self.last = np.zeros(lanes, np.int32)
+        self.before = np.zeros(lanes, np.int32)
         self.follows = [np.zeros(vocabulary, np.int32), np.zeros(PAIRS, np.int32)]
         self.trust = [np.zeros(vocabulary, np.int8), np.zeros(PAIRS, np.int8)]
         self.right = np.ones((2, SURE + 1))
@@ -61,19 +61,19 @@ class Model:
                 self.right[order] += np.bincount(trust[hit], minlength=SURE + 1)
                 self.wrong[order] += np.bincount(trust[~hit], minlength=SURE + 1)
         self.history = []
-        self.often = 1 + self.seen * WEIGHT // max(1, int(self.seen.sum()))
-        self.below = np.concatenate(([0], np.cumsum(self.often)))
+        self.often = (1 + self.seen * WEIGHT // max(1, int(self.seen.sum()))).astype(np.int32)
+        self.below = np.concatenate(([0], np.cumsum(self.often))).astype(np.int32)
         self.total = int(self.below[-1])
-        self.id_at = np.repeat(np.arange(self.vocabulary), self.often)
-        self.weight = (self.total * np.minimum(self.right / self.wrong, 30)).astype(np.int64)
+        self.id_at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.often)
+        self.weight = (self.total * np.minimum(self.right / self.wrong, 30)).astype(np.int32)
 
     def predict(self) -> None:
-        self.contexts = [self.last, (self.before * 40503 + self.last * 2654435) % PAIRS]
-        self.guess = [f[c].astype(np.int64) for f, c in zip(self.follows, self.contexts, strict=True)]
+        self.contexts = [self.last, (self.before * 40503 ^ self.last * 2049) & (PAIRS - 1)]
+        self.guess = [f[c] for f, c in zip(self.follows, self.contexts, strict=True)]
         self.sure = [t[c] for t, c in zip(self.trust, self.contexts, strict=True)]
         one, two = (self.weight[order][sure] for order, sure in enumerate(self.sure))
         same = self.guess[0] == self.guess[1]
-        self.extra = [np.where(same, one + two, one), np.where(same, 0, two)]
+        self.extra = [one + two * same, two * ~same]
         self.whole = self.total + one + two
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def compress(ids: np.ndarray) -> bytes:
     """Code one block of unsigned ids."""
     lanes = lanes_for(len(ids))
     steps = -(-len(ids) // lanes)
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.int32)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = Model(lanes, vocabulary := int(table.max(initial=0)) + 1)
@@ -176,7 +176,7 @@ def decompress(block: bytes) -> np.ndarray:
     for row in range(steps):
         model.predict()
         share = span // model.whole.astype(U64)
-        ids = model.find(np.minimum((code - low) // share, model.whole.astype(U64) - U64(1)).astype(np.int64))
+        ids = model.find(np.minimum((code - low) // share, model.whole.astype(U64) - U64(1)).astype(np.int32))
         begin, width = model.span(ids)
         low += share * begin.astype(U64)
         span = share * width.astype(U64)
