@@ -22,7 +22,7 @@ from auditlake.sources.workspace import materialize
 #: Bytes that the gear hash looks back on.
 REACH = 16
 #: One word start in so many begins a chunk.
-MEAN_WORDS = 8
+MEAN_WORDS = 4
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, np.uint16)
 
