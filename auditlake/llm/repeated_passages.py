@@ -94,7 +94,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     table = chunk_table(docs)
     spread = table.groupBy("digest").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
     repeated = materialize(spread.where("source < last").select("digest", "source"), "repeated-chunks")
-    found = table.join(repeated, "digest").where("doc_id > source").drop("digest").distinct()
+    found = table.join(repeated, "digest").where("doc_id > source").drop("digest")
+    # Dealt out by document once, for the repeated rows as well as for the runs.
+    found = found.repartition("doc_id").dropDuplicates(["doc_id", "first_word"])
     in_order = Window.partitionBy("doc_id").orderBy("first_word")
     begins = F.col("first_word") > F.lag(F.expr("first_word + n_words"), 1, -1).over(in_order)
     runs = found.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
@@ -132,13 +134,15 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     @F.pandas_udf("string")
     def cut(texts, spans):
-        return texts.combine(spans, lambda text, s: without_words(text, [(p["first_word"], p["n_words"]) for p in s]))
+        return texts.combine(
+            spans, lambda text, s: text if s is None else without_words(text, [(p["first_word"], p["n_words"]) for p in s])
+        )
 
-    joined = docs.join(spans, "doc_id", "left")
-    changed = joined.where("_spans is not null").withColumn("text", cut("text", "_spans"))
+    joined = docs.join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.where("_spans is null").unionByName(changed).select(docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
+    return joined.select(docs.columns)
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
