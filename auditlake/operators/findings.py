@@ -199,7 +199,7 @@ def unaudited_planning_units(
     universe: DataFrame,
     contains_pu: DataFrame,
     auditing: DataFrame,
-    since: dt.date = dt.date(2024, 1, 1),
+    since: dt.date = dt.date(2022, 1, 1),
     unit_types: tuple[str, ...] = ("Entity", "Process"),
 ) -> DataFrame:
     """Planning units with no linked audit planned to start on or after ``since``.
@@ -213,15 +213,15 @@ def unaudited_planning_units(
         contains_pu.select("auditing_id", "planning_unit_id")
         .join(starts, "auditing_id")
         .groupBy("planning_unit_id")
-        .agg(F.max("start").alias("last_planned_start"))
+        .agg(F.max("start").alias("last_audit_start"))
     )
     units = universe.where(F.col("au_type").isin(list(unit_types))).select(
         "id", "cc_sort_order", "entity_name", "au_type"
     )
     return (
         units.join(per_unit, units["id"] == per_unit["planning_unit_id"], "left")
-        .where(F.col("last_planned_start").isNull() | (F.col("last_planned_start") < F.lit(since)))
-        .select("id", "cc_sort_order", "entity_name", "au_type", "last_planned_start")
+        .where(F.col("last_audit_start").isNull() | (F.col("last_audit_start") < F.lit(since)))
+        .select("id", "cc_sort_order", "entity_name", "last_audit_start")
     )
 
 
@@ -249,7 +249,7 @@ def planning_unit_coverage(
     universe: DataFrame,
     contains_pu: DataFrame,
     auditing: DataFrame,
-    since: dt.date = dt.date(2024, 1, 1),
+    since: dt.date = dt.date(2022, 1, 1),
     unit_types: tuple[str, ...] = ("Entity", "Process"),
 ) -> DataFrame:
     """Per division: planning units, units linked to an audit planned to start on or

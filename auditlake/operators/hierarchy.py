@@ -155,8 +155,8 @@ def entity_tree_flat(universe: DataFrame, max_level: int = 4) -> DataFrame:
 def unrooted_nodes(nodes: DataFrame, tree_name: str) -> DataFrame:
     """Nodes whose parent chain never reaches a root, with the reason.
 
-    ``missing_parent``: the chain ends at a parent id that is no node.  ``cycle``: the
-    chain loops (the node is on a cycle or below one).
+    ``dangling``: the chain ends at a parent id that is no node.  ``cycle``: the chain
+    loops (the node is on a cycle or below one).
     """
     n = nodes.select("id", "parent_id")
     rooted = walk_down(
@@ -171,14 +171,13 @@ def unrooted_nodes(nodes: DataFrame, tree_name: str) -> DataFrame:
         unrooted.where(F.col("parent_id").isNotNull()),
         dangling,
         lambda j: j.select("id"),
-    ).withColumn("reason", F.lit("missing_parent"))
+    ).withColumn("problem", F.lit("dangling"))
     return (
         unrooted.join(below_dangling, "id", "left")
         .select(
-            F.lit(tree_name).alias("tree"),
+            F.lit(tree_name).alias("table_name"),
             "id",
-            "parent_id",
-            F.coalesce(F.col("reason"), F.lit("cycle")).alias("reason"),
+            F.coalesce(F.col("problem"), F.lit("cycle")).alias("problem"),
         )
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.operators.sequence import with_neighbors
 from auditlake.operators.status import status_transitions
@@ -25,8 +26,13 @@ def append_distinct(batch: DataFrame, table_root: str, batch_key: str, prune_on:
     existing = publish.read_parts(spark, table_root, batch.schema)
     if prune_on is not None:
         c = F.col(prune_on)
-        lo, hi, n_null = batch.agg(F.min(c), F.max(c), F.count_if(c.isNull())).first()
-        keep = c.between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+        # Bounds travel as numbers or text: Python's own times would shift with its time zone.
+        kind = batch.schema[prune_on].dataType
+        instant = isinstance(kind, T.TimestampType)
+        out = F.unix_micros if instant else lambda bound: bound.cast("string")
+        back = F.timestamp_micros if instant else lambda bound: bound.cast(kind)
+        lo, hi, n_null = batch.agg(out(F.min(c)), out(F.max(c)), F.count_if(c.isNull())).first()
+        keep = c.between(back(F.lit(lo)), back(F.lit(hi))) if lo is not None else F.lit(False)
         if n_null:
             keep = keep | c.isNull()
         existing = existing.where(keep)

@@ -29,7 +29,6 @@ def walk_down(
     children: DataFrame,
     roots: DataFrame,
     step: Callable[[DataFrame], DataFrame],
-    max_levels: int = 10_000,
 ) -> DataFrame:
     """Breadth-first expansion from ``roots`` down ``children``.
 
@@ -37,19 +36,20 @@ def walk_down(
     ``step`` receives children joined to the previous level, whose columns are prefixed
     ``p_``, and returns the next level with the same columns as ``roots``.  Nodes never
     reached from a root (orphans, nodes under a missing parent, cycles) are not visited.
-    Returns the union of all levels.
+    Returns the union of all levels.  Trees may be of any depth; more levels than nodes
+    mean that an id is its own descendant, which raises ``CycleError``.
     """
     level = roots
     levels = [level]
-    for _ in range(max_levels):
+    while True:
         parents = level.select([F.col(c).alias(f"p_{c}") for c in level.columns])
         joined = children.join(parents, children["parent_id"] == parents["p_id"], "inner")
         level, stats = _cut_counting(step(joined).select(*roots.columns))
         if not stats["n"]:
             break
         levels.append(level)
-    else:
-        raise CycleError(f"tree deeper than {max_levels} levels")
+        if len(levels) % 100 == 0 and len(levels) > children.count() + 1:
+            raise CycleError("more levels than nodes: an id repeats below itself")
     out = levels[0]
     for nxt in levels[1:]:
         out = out.unionByName(nxt)
@@ -66,7 +66,7 @@ def valid_edges(nodes: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(nodes: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def ancestor_closure(nodes: DataFrame) -> DataFrame:
     """Every node with itself (distance 0) and each ancestor by following ``parent_id``.
 
     Following stops at a NULL parent or at a parent id that is no node's id.  Raises
@@ -80,7 +80,7 @@ def ancestor_closure(nodes: DataFrame, max_levels: int = 10_000) -> DataFrame:
         F.col("e_parent").alias("ancestor_id"), F.col("e_id").alias("node_id"), F.lit(1).alias("distance")
     ).distinct()
     levels = [self_rows]
-    for _ in range(max_levels):
+    while True:
         level, stats = _cut_counting(level, n_cycles=F.count_if(F.col("ancestor_id") == F.col("node_id")))
         if stats["n_cycles"]:
             raise CycleError("parent chain revisits a node: the tree has a cycle")
@@ -92,8 +92,6 @@ def ancestor_closure(nodes: DataFrame, max_levels: int = 10_000) -> DataFrame:
             F.col("node_id"),
             (F.col("distance") + 1).alias("distance"),
         )
-    else:
-        raise CycleError(f"tree deeper than {max_levels} levels")
     out = levels[0]
     for nxt in levels[1:]:
         out = out.unionByName(nxt)

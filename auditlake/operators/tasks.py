@@ -68,33 +68,31 @@ def task_freshness(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, names=MON
 
 
 def task_failure_summary(history: DataFrame) -> DataFrame:
-    """Per task and scheduled day: runs, successes, failures, skips and cancellations."""
+    """Per task and scheduled day: runs, failures and skips."""
     runs = distinct_runs(history).withColumn("run_date", F.to_date("scheduled_time"))
     return runs.groupBy("name", "run_date").agg(
         F.count(F.lit(1)).alias("n_runs"),
-        F.count_if(F.col("state") == "SUCCEEDED").alias("n_succeeded"),
         F.count_if(F.col("state") == "FAILED").alias("n_failed"),
         F.count_if(F.col("state") == "SKIPPED").alias("n_skipped"),
-        F.count_if(F.col("state") == "CANCELLED").alias("n_cancelled"),
     )
 
 
 def task_run_duration_stats(history: DataFrame) -> DataFrame:
-    """Per task: count, min, max, mean and exact 95th percentile of run seconds.
+    """Per task: count, min, max, mean and 95th percentile of whole run seconds.
 
-    Seconds are whole (start and completion are second-precise); the exact percentile
+    The percentile is the smallest duration that at least 95% of the runs don't exceed.  It
     keeps one counter per distinct duration, which is bounded by the run-time range.
     """
     secs = F.timestamp_diff("SECOND", F.col("query_start_time"), F.col("completed_time"))
     runs = (
         distinct_runs(history)
         .where(F.col("query_start_time").isNotNull() & F.col("completed_time").isNotNull())
-        .select("name", secs.cast("double").alias("seconds"))
+        .select("name", secs.alias("seconds"))
     )
     return runs.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_runs"),
-        F.min("seconds").alias("min_seconds"),
-        F.max("seconds").alias("max_seconds"),
-        F.avg("seconds").alias("mean_seconds"),
-        F.percentile("seconds", 0.95).alias("p95_seconds"),
+        F.min("seconds").alias("min_s"),
+        F.max("seconds").alias("max_s"),
+        F.avg("seconds").alias("mean_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").alias("p95_s"),
     )

@@ -198,15 +198,6 @@ g AS (
     parts += [f"SELECT '{n}', CASE WHEN ok1 AND ok2 THEN {_count(s)} END, ok1 AND ok2 FROM g" for n, s in after2]
     rebuild = gates + "\n" + "\nUNION ALL\n".join(parts)
 
-    assurance = "\nUNION ALL\n".join(
-        [
-            f"SELECT 'manual_slicer' AS table_name, {_count(r.MANUAL_SLICER_SQL)} AS n_rows",
-            f"SELECT 'manual_chapter_slicer', {_count(d.MANUAL_CHAPTER_SLICER_SQL)}",
-            f"SELECT 'manual_procedure_slicer', {_count(d.MANUAL_PROCEDURE_SLICER_SQL)}",
-            f"SELECT 'assurance_fact', {_count(r.ASSURANCE_FACT_SQL)}",
-            f"SELECT 'max_fanout', ({r.LEAD_AUDITOR_MAX_FANOUT_SQL})",
-        ]
-    )
     timing = "\nUNION ALL\n".join(
         [
             f"SELECT 'status_transitions' AS table_name, {_count(r.STATUS_TRANSITIONS_SQL)} AS n_rows",
@@ -232,12 +223,11 @@ FROM issue WHERE is_open IS NOT NULL AND is_open <> 0
 UNION ALL
 SELECT 3, 'audit_open_load', count(*) FROM auditing
 """
-    return rebuild, assurance, timing, status_sql, models
+    return rebuild, timing, status_sql, models
 
 
 (
     REBUILD_AUDIT_DIMENSIONS_SQL,
-    REFRESH_ASSURANCE_DASHBOARD_SQL,
     REFRESH_AUDIT_TIMING_DASHBOARD_SQL,
     REFRESH_AUDIT_STATUS_DASHBOARD_SQL,
     REFRESH_MODELS_IN_ORDER_SQL,

@@ -164,8 +164,8 @@ def tree_cycle_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _unrooted_sql(table: str) -> str:
     return f"""
-SELECT '{table}' AS tree, n.id, n.parent_id,
-       CASE WHEN n.id IN (SELECT id FROM {table}_dangling) THEN 'missing_parent' ELSE 'cycle' END AS reason
+SELECT '{table}' AS table_name, n.id,
+       CASE WHEN n.id IN (SELECT id FROM {table}_dangling) THEN 'dangling' ELSE 'cycle' END AS problem
 FROM {table} n WHERE n.id NOT IN (SELECT id FROM {table}_rooted)"""
 
 

@@ -122,10 +122,8 @@ def task_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 TASK_FAILURE_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM task_history)
 SELECT name, CAST(scheduled_time AS DATE) AS run_date, count(*) AS n_runs,
-       count(*) FILTER (WHERE state = 'SUCCEEDED') AS n_succeeded,
        count(*) FILTER (WHERE state = 'FAILED') AS n_failed,
-       count(*) FILTER (WHERE state = 'SKIPPED') AS n_skipped,
-       count(*) FILTER (WHERE state = 'CANCELLED') AS n_cancelled
+       count(*) FILTER (WHERE state = 'SKIPPED') AS n_skipped
 FROM d GROUP BY name, CAST(scheduled_time AS DATE)
 """
 
@@ -137,10 +135,10 @@ def task_run_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 TASK_RUN_DURATION_STATS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM task_history),
-r AS (SELECT name, CAST(date_diff('second', query_start_time, completed_time) AS DOUBLE) AS seconds
+r AS (SELECT name, date_diff('second', query_start_time, completed_time) AS seconds
       FROM d WHERE query_start_time IS NOT NULL AND completed_time IS NOT NULL)
-SELECT name, count(*) AS n_runs, min(seconds) AS min_seconds, max(seconds) AS max_seconds,
-       avg(seconds) AS mean_seconds, quantile_cont(seconds, 0.95) AS p95_seconds
+SELECT name, count(*) AS n_runs, min(seconds) AS min_s, max(seconds) AS max_s,
+       avg(seconds) AS mean_s, quantile_disc(seconds, 0.95) AS p95_s
 FROM r GROUP BY name
 """
 

@@ -64,21 +64,11 @@ def lead_auditor_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return findings.lead_auditor_counts(t.auditing, t.auditor)
 
 
-LEAD_AUDITOR_COUNTS_SQL = """
-SELECT a.a_number, b.firstname, b.lastname, count(*) AS rowcount
-FROM auditing a LEFT JOIN auditor b ON a.leading_auditor_id = b.id
-GROUP BY a.a_number, b.firstname, b.lastname ORDER BY rowcount DESC
-"""
-
-
 def lead_auditor_max_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest group of ``lead_auditor_counts`` (advisory)."""
     return findings.max_fanout(lead_auditor_counts(spark, source_dir))
 
 
-LEAD_AUDITOR_MAX_FANOUT_SQL = f"SELECT max(rowcount) AS max_rowcount FROM ({LEAD_AUDITOR_COUNTS_SQL})"
-
-
 def findings_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Findings and distinct audits per manual chapter."""
     t = SourceTables(spark, source_dir)
@@ -224,18 +214,18 @@ FROM auditing WHERE {date_text('planned_start_date')} IS NOT NULL GROUP BY 1, 2
 """
 
 
-def unaudited_planning_units(spark: SparkSession, source_dir: str, since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+def unaudited_planning_units(spark: SparkSession, source_dir: str, since: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
     """Planning units (entities and processes) without an audit planned since the cut-off."""
     t = SourceTables(spark, source_dir)
     return findings.unaudited_planning_units(t.audit_universe, t.contains_pu, t.auditing, since)
 
 
 UNAUDITED_PLANNING_UNITS_SQL = f"""
-WITH s AS (SELECT c.planning_unit_id, max({date_text('a.planned_start_date')}) AS last_planned_start
+WITH s AS (SELECT c.planning_unit_id, max({date_text('a.planned_start_date')}) AS last_audit_start
            FROM contains_pu c JOIN auditing a ON a.id = c.auditing_id GROUP BY 1)
-SELECT u.id, u.cc_sort_order, u.entity_name, u.au_type, s.last_planned_start
+SELECT u.id, u.cc_sort_order, u.entity_name, s.last_audit_start
 FROM audit_universe u LEFT JOIN s ON s.planning_unit_id = u.id
-WHERE u.au_type IN ('Entity', 'Process') AND (s.last_planned_start IS NULL OR s.last_planned_start < DATE '2024-01-01')
+WHERE u.au_type IN ('Entity', 'Process') AND (s.last_audit_start IS NULL OR s.last_audit_start < DATE '2022-01-01')
 """
 
 # ---------------------------------------------------------------- audit timing dashboard

@@ -11,8 +11,7 @@ safely); files are spread over the cluster.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,9 +30,27 @@ CONTROL_FEED_PATTERN = r"controls\.csv.*"
 PARSED_SCHEMA = "file_name string, record_no long, n_fields int, fields array<string>"
 
 
+# A quoted field with what follows it, or a plain one; then a comma, line feed or the end.
+FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"([^,\n]*)|([^,\n]*))(,|\n|\Z)')
+
+
 def parse_csv_text(text: str) -> Iterator[list[str | None]]:
-    """Records of one CSV document, NULL for unquoted empty fields."""
-    yield from csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
+    """Records of one CSV document, NULL for unquoted empty fields.
+
+    Only LF and CRLF end a record; a CR alone belongs to its field.  Fields may have any
+    length, and an empty line is a record without fields.
+    """
+    at, record = 0, []
+    while at < len(text) or record:
+        match = FIELD.match(text, at)
+        quoted, rest, plain, end = match.groups()
+        value = plain if quoted is None else rest
+        value = value.removesuffix("\r") if end == "\n" else value
+        record.append(value or None if quoted is None else quoted.replace('""', '"') + value)
+        at = match.end()
+        if end != ",":
+            yield [] if record == [None] else record
+            record = []
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,4 +106,7 @@ def load_csv_feed(
     spark: SparkSession, folder: str, name_pattern: str = CONTROL_FEED_PATTERN, columns=CONTROL_FEED_COLUMNS
 ) -> FeedLoad:
     """Load the feed files of ``folder`` whose whole name matches ``name_pattern``."""
-    return split_records(parse_feed_files(spark, matching_files(spark, folder, name_pattern)), columns)
+    paths = matching_files(spark, folder, name_pattern)
+    if not paths:
+        raise FileNotFoundError(f"no file in {folder} matches {name_pattern}")
+    return split_records(parse_feed_files(spark, paths), columns)

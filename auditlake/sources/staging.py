@@ -9,6 +9,13 @@ from pyspark.sql import types as T
 
 from auditlake.sources import files, publish
 
+#: Timestamps keep their microseconds.
+JSON_OPTIONS = {
+    "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
 
 def stage_json(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as UTF-8 JSON records into a new ``folder`` and read it back.
@@ -16,8 +23,8 @@ def stage_json(df: DataFrame, folder: str) -> DataFrame:
     The read uses the frame's own schema, not an inferred one, so types, dates,
     timestamps, NULLs and Unicode text come back unchanged.
     """
-    df.write.mode("errorifexists").option("encoding", "UTF-8").json(folder)
-    return df.sparkSession.read.schema(df.schema).option("encoding", "UTF-8").json(folder)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(folder)
+    return df.sparkSession.read.schema(df.schema).options(**JSON_OPTIONS).json(folder)
 
 
 def stage_parquet(df: DataFrame, folder: str) -> DataFrame:
@@ -54,5 +61,5 @@ def load_parquet_by_name(spark: SparkSession, folder: str, name_pattern: str, ta
         raise ValueError("binding staged columns by name needs spark.sql.caseSensitive=false")
     paths = matching_files(spark, folder, name_pattern)
     if not paths:
-        return spark.createDataFrame([], target)
+        raise FileNotFoundError(f"no file in {folder} matches {name_pattern}")
     return spark.read.schema(target).parquet(*paths)

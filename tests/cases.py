@@ -37,8 +37,6 @@ STATIC = {
     "late_status_entries": (qa.late_status_entries, qa.LATE_STATUS_ENTRIES_SQL),
     "manual_slicer": (rp.manual_slicer, rp.MANUAL_SLICER_SQL),
     "assurance_fact": (rp.assurance_fact, rp.ASSURANCE_FACT_SQL),
-    "lead_auditor_counts": (rp.lead_auditor_counts, rp.LEAD_AUDITOR_COUNTS_SQL),
-    "lead_auditor_max_fanout": (rp.lead_auditor_max_fanout, rp.LEAD_AUDITOR_MAX_FANOUT_SQL),
     "findings_by_category": (rp.findings_by_category, rp.FINDINGS_BY_CATEGORY_SQL),
     "open_findings_by_division": (rp.open_findings_by_division, rp.OPEN_FINDINGS_BY_DIVISION_SQL),
     "finding_closure_rate_by_manual": (rp.finding_closure_rate_by_manual, rp.FINDING_CLOSURE_RATE_BY_MANUAL_SQL),
@@ -73,7 +71,6 @@ STATIC = {
     "accounts_to_create": (ac.accounts_to_create, ac.ACCOUNTS_TO_CREATE_SQL),
     "sync_user_accounts": (ac.sync_user_accounts, ac.SYNC_USER_ACCOUNTS_SQL),
     "rebuild_audit_dimensions": (db.rebuild_audit_dimensions, db.REBUILD_AUDIT_DIMENSIONS_SQL),
-    "refresh_assurance_dashboard": (db.refresh_assurance_dashboard, db.REFRESH_ASSURANCE_DASHBOARD_SQL),
     "refresh_audit_timing_dashboard": (db.refresh_audit_timing_dashboard, db.REFRESH_AUDIT_TIMING_DASHBOARD_SQL),
     "refresh_audit_status_dashboard": (db.refresh_audit_status_dashboard, db.REFRESH_AUDIT_STATUS_DASHBOARD_SQL),
     "refresh_models_in_order": (db.refresh_models_in_order, db.REFRESH_MODELS_IN_ORDER_SQL),

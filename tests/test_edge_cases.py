@@ -214,8 +214,8 @@ def test_manual_tree_leaves_out_orphans_and_cycles(spark):
         (2, 2, " 243 001", " 243", "Manual > "),
         (3, 3, " 243 001 002", " 243", "Manual >  > Proc"),
     ]
-    reasons = {r["id"]: r["reason"] for r in hierarchy.unrooted_nodes(g, "g").collect()}
-    assert reasons == {4: "missing_parent", 5: "cycle", 6: "cycle"}
+    reasons = {r["id"]: r["problem"] for r in hierarchy.unrooted_nodes(g, "g").collect()}
+    assert reasons == {4: "dangling", 5: "cycle", 6: "cycle"}
 
 
 def test_change_plan_rejects_and_collisions(spark):
