@@ -23,7 +23,7 @@ PIECE = re.compile(
     f" ?[{LETTER}]+(?=[{SPACE},.!$%&*#|])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 #: Distinct pieces remembered by a Python worker before it starts afresh, to bound its memory.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
