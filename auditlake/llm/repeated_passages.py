@@ -21,6 +21,9 @@ from auditlake.sources.workspace import materialize
 
 #: Bytes that the gear hash looks back on.
 REACH = 16
+#: Passages up to this number (some 30 MB) are sent to every task, so that the texts needn't
+#: be shuffled; more are joined by shuffle.
+SMALL = 500_000
 #: One word start in so many begins a chunk.
 MEAN_WORDS = 4
 
@@ -130,7 +133,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Columns stay as they are; ``n_chars``, if there, is set anew for changed texts.
     """
     found = repeated_passages(docs, min_words).groupBy("doc_id")
-    spans = materialize(found.agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans")), "passages")
+    spans = found.agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    spans, size = materialize(spans, "passages", n=F.sum(F.size("_spans")))
+    spans = F.broadcast(spans) if (size["n"] or 0) <= SMALL else spans
 
     @F.pandas_udf("string")
     def cut(texts, spans):
