@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.words import ALPHANUMERIC, text_groups, word_hashes, words
 from auditlake.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def scan(docs: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SCHEMA.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return map_batches(docs.select("doc_id", "text"), run, SCHEMA)
 
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:

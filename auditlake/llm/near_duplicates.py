@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.words import NOT_SPACE, shingles, text_groups, words
 from auditlake.operators.graph import connected_components
 from auditlake.sources.tables import read_table
@@ -93,7 +94,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "digest", "bands", "packed"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, SIGNATURES)
+    return map_batches(docs.select("doc_id", "text"), run, SIGNATURES)
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -195,7 +196,7 @@ def compare_blocks(members: DataFrame, payload: str, compare: Callable) -> DataF
             found = []
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links(rows)], LINK)
 
-    return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long")
+    return map_batches(dealt.repartition("place").sortWithinPartitions("place"), run, "a long, b long")
 
 
 LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -253,7 +254,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5) ->
 
     close = docs.join(clusters, "doc_id").dropDuplicates(["doc_id"]).select("group", "doc_id", "text")
     sets = materialize(
-        close.mapInArrow(whole_sets, "group long, doc_id long, n_shingles long, shingles binary"), "shingle-sets"
+        map_batches(close, whole_sets, "group long, doc_id long, n_shingles long, shingles binary"), "shingle-sets"
     )
     members = sets.join(block_counts(sets, F.col("n_shingles")), "group")
     components = connected_components(compare_blocks(members, "shingles", linked))

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.tokens import Encoder, tokenizer_path
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize
@@ -90,7 +91,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 0) -> Data
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"{PIECES}, part int, rank long")
+    return map_batches(docs.select("doc_id", "text"), run, f"{PIECES}, part int, rank long")
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
@@ -127,7 +128,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
             )
 
     ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank", "before")
-    return ranked.mapInArrow(run, f"{PIECES}, sequence_id long, offset long")
+    return map_batches(ranked, run, f"{PIECES}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.words import NOT_SPACE, text_groups, words
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize
@@ -119,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Trees:
             )
 
     found = docs.select("doc_id", "text").join(sample.select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id")
-    found = sorted(found.mapInArrow(run, "doc_id long, quality int, row array<double>").collect())
+    found = sorted(map_batches(found, run, "doc_id long, quality int, row array<double>").collect())
     return fit(np.array([r.row for r in found]), np.array([r.quality for r in found], np.float64))
 
 
@@ -131,7 +132,7 @@ def quality_scores(docs: DataFrame, trees: Trees) -> DataFrame:
             scores = trees.scores(statistics(data, starts))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.words import NOT_SPACE, _powers, mix, text_groups, words
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize
@@ -80,7 +81,7 @@ def chunk_table(docs: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, first_word int, n_words int, edges byte, digest long"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.llm.tokens import Encoder, tokenizer_path
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import scratch_path
@@ -224,7 +225,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> No
             yield block()
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    in_order.mapInArrow(run, BLOCKS).write.parquet(path)
+    map_batches(in_order, run, BLOCKS).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -249,7 +250,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     names=["part", "start", "doc_id", "ids"],
                 )
 
-    return spark.read.parquet(path).mapInArrow(run, "part int, start long, doc_id long, ids binary")
+    return map_batches(spark.read.parquet(path), run, "part int, start long, doc_id long, ids binary")
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

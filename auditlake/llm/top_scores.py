@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize
 
@@ -109,7 +110,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 cell.append(row)
         yield pa.RecordBatch.from_pylist(matches(cell), schema)
 
-    return dealt.sortWithinPartitions("shard", "block").mapInArrow(run, "query_id long, vec_id long, score long")
+    return map_batches(dealt.sortWithinPartitions("shard", "block"), run, "query_id long, vec_id long, score long")
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.sources.files import write_file
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import scratch_path
@@ -119,7 +120,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, defau
 
     host, path = url_parts(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
-    return parts.mapInArrow(run, "page_id long, host string, path string, rule string, verdict string")
+    return map_batches(parts, run, "page_id long, host string, path string, rule string, verdict string")
 
 
 def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import map_batches
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize, scratch_path
 
@@ -110,7 +111,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"record {dict(record).get('WARC-Record-ID')} is cut off")
 
     parts = spark.read.text(path, lineSep=VERSION)
-    return parts.mapInArrow(run, "headers map<string, string>, payload string")
+    return map_batches(parts, run, "headers map<string, string>, payload string")
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
