@@ -3,7 +3,8 @@
 Models are trained with Spark MLlib on closed findings (distributed gradient-boosted
 trees).  Features come from the finding, its audit and its manual node; the closing
 date, the open flag and the last-update time (which follows the closing) are never
-used.  A random 20% of the labelled rows is held out to report quality.
+used.  A fifth of the labelled rows, chosen by a hash of the finding's id, is held out to
+report quality.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.dates import parse_date_text
 from auditlake.functions.flags import is_open_flag
+from auditlake.sources.workspace import materialize
 
 CATEGORICAL = ("severity_n", "audit_type", "node_type")
 NUMERIC = (
@@ -62,10 +64,24 @@ def finding_features(issue: DataFrame, auditing: DataFrame, guideline: DataFrame
     )
 
 
-def _feature_stages():
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    return indexers + [assembler]
+def _feature_stages(target_type: str):
+    """A category becomes the mean label of its training rows, drawn to the overall mean
+    where rows are few, so any number of categories fits into the trees' bins."""
+    indexed, encoded, means = ([f"{c}_{part}" for c in CATEGORICAL] for part in ("ix", "encoded", "mean"))
+    # Encoded columns are still marked as categories; computed ones are plain numbers.
+    numbers = ", ".join(f"{e} + 0D AS {m}" for e, m in zip(encoded, means, strict=True))
+    return [
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+        TargetEncoder(inputCols=indexed, outputCols=encoded, targetType=target_type, handleInvalid="keep", smoothing=20.0),
+        SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
+        VectorAssembler(inputCols=means + list(NUMERIC), outputCol="features"),
+    ]
+
+
+def _split(labelled: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows; a finding is always on the same side."""
+    held_out = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(5)) == 0
+    return labelled.where(~held_out), labelled.where(held_out)
 
 
 @dataclass
@@ -77,11 +93,12 @@ class Scored:
 
 def predict_overdue(features: DataFrame, seed: int = 7) -> Scored:
     """P(closed after due date) for open findings with a due date; held-out ROC AUC."""
+    features = materialize(features, "finding-features")
     labelled = features.where(F.col("created").isNotNull() & F.col("due").isNotNull() & F.col("closed").isNotNull())
     labelled = labelled.withColumn("label", (F.col("closed") > F.col("due")).cast("double"))
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
+    train, test = _split(labelled, seed)
     gbt = GBTClassifier(maxIter=40, maxDepth=4, seed=seed, maxBins=64)
-    model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
+    model = Pipeline(stages=_feature_stages("binary") + [gbt]).fit(train)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     scored = features.where(is_open_flag("is_open") & F.col("due").isNotNull())
     out = model.transform(scored).select("id", vector_to_array("probability")[1].alias("p_overdue"))
@@ -91,12 +108,13 @@ def predict_overdue(features: DataFrame, seed: int = 7) -> Scored:
 def estimate_close_days(features: DataFrame, seed: int = 7) -> Scored:
     """Days to close for open findings; held-out mean absolute error and the MAE of
     predicting the training median."""
+    features = materialize(features, "finding-features")
     labelled = features.where(F.col("created").isNotNull() & F.col("closed").isNotNull()).withColumn(
         "label", F.datediff("closed", "created").cast("double")
     )
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
+    train, test = _split(labelled, seed)
     gbt = GBTRegressor(maxIter=40, maxDepth=3, seed=seed, maxBins=64, lossType="absolute")
-    model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
+    model = Pipeline(stages=_feature_stages("continuous") + [gbt]).fit(train)
     predicted = model.transform(test).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
     mae = RegressionEvaluator(metricName="mae").evaluate(predicted)
     median = train.agg(F.percentile("label", 0.5)).first()[0]

@@ -2,9 +2,12 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from auditlake.operators import learn
 from auditlake.plans import analytics as an
 from auditlake.plans import reports as rp
+from auditlake.sources.tables import SourceTables
 
 
 def _duck(sf):
@@ -127,3 +130,12 @@ def test_sample_per_division_sizes_and_determinism(spark, sf001):
         assert (division, finding) in allowed
         per.setdefault(division, set()).add(finding)
     assert {d: len(v) for d, v in per.items()} == {d: min(25, n) for d, n in sizes.items()}
+
+
+@pytest.mark.slow
+def test_models_take_any_number_of_categories(spark, sf001):
+    t = SourceTables(spark, sf001)
+    many = t.issue.withColumn("severity", F.concat(F.lit("level "), F.col("id") % 200))
+    features = learn.finding_features(many, t.auditing, t.guideline)
+    assert learn.predict_overdue(features).scores.count() > 0
+    assert learn.estimate_close_days(features).scores.count() > 0
