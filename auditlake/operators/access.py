@@ -30,12 +30,19 @@ def default_grants(users: DataFrame, first_node: int = 101, n_nodes: int = 78) -
 
 
 def security_map(grants: DataFrame, closure: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, node_id)``: granted subtrees plus every node for global users."""
-    subtree = grants.join(closure, grants["granted_node"] == closure["ancestor_id"]).select("user_id", "node_id")
+    """Distinct ``(user_id, node_id)``: granted subtrees plus every node for global users.
+
+    ``closure`` holds nodes of ``nodes`` only, so global users need no subtrees and the
+    large list of their nodes has no repeats to remove.
+    """
+    global_users = grants.where("is_global").select("user_id").distinct()
+    other = F.col("grant.user_id").eqNullSafe(F.col("global.user_id"))
+    local = grants.alias("grant").join(global_users.alias("global"), other, "left_anti")
+    subtree = local.join(closure, F.col("granted_node") == F.col("ancestor_id")).select("user_id", "node_id").distinct()
     buckets = int(grants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     everything = replicate_join(
-        grants.where("is_global").select("user_id").distinct(),
+        global_users,
         nodes.select(F.col("id").alias("node_id")).distinct(),
         buckets,
     )
-    return subtree.unionByName(everything).distinct()
+    return subtree.unionByName(everything)

@@ -34,7 +34,8 @@ class _Publisher:
 def rebuild_audit_dimensions(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
     """Manual tree, gate, organisation tables, gate, bridge and division tree.
 
-    A failed gate stops only the builds after it; their previous copies stay.
+    A failed gate stops only the builds after it; their previous copies stay.  What every
+    check found is published as ``gate_outcomes``.
     Columns: table_name, n_rows (NULL when not published), published.
     """
     t = SourceTables(spark, source_dir)
@@ -49,8 +50,9 @@ def rebuild_audit_dimensions(spark: SparkSession, source_dir: str, target_root:
     tree = out.write("manual_tree", nodes.select("id", "depth", "sort_order", "sort_order_a", "cascated_audit_manual"))
     gate1 = checks.check_summary(
         "manual_tree_unique", tree, checks.manual_tree_repeats(tree), F.col("sort_order").isNotNull()
-    ).first()
-    if gate1["passed"]:
+    )
+    outcomes = gate1.collect()
+    if outcomes[0]["passed"]:
         out.write("entity_tree", hierarchy.entity_tree(t.audit_universe))
         master = out.write("entity_master_list", hierarchy.entity_master_list(t.audit_universe))
         out.write("audit_manual", hierarchy.audit_manual(nodes, t.guideline))
@@ -67,12 +69,14 @@ def rebuild_audit_dimensions(spark: SparkSession, source_dir: str, target_root:
                 checks.check_summary("business_unit_key_unique", units, checks.business_unit_key_repeats(units)),
             ]
         ).collect()
+        outcomes += gate2
         if all(r["passed"] for r in gate2):
             out.write(
                 "audit_division_bridge",
                 organisation.audit_division_bridge(t.auditing, t.contains_pu, t.audit_universe),
             )
             out.write("division_tree", organisation.division_tree(master))
+    publish.publish(spark.createDataFrame(outcomes, gate1.schema), f"{root}/gate_outcomes")
     done = dict(out.rows)
     rows = [(name, done.get(name), name in done) for name in planned]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, published boolean")

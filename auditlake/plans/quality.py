@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.functions.dates import parse_date_text
 from auditlake.operators import checks, hierarchy, profiling, tasks
 from auditlake.operators.profiling import Reference
 from auditlake.plans.sql import date_text, manual_tree_cte
+from auditlake.sources import publish
 from auditlake.sources.tables import ALL_SOURCE_TABLES, SourceTables
+from auditlake.sources.workspace import warehouse_root
 
 # ---------------------------------------------------------------- key checks
 
@@ -325,12 +328,21 @@ DATE_TEXT_COLUMNS = {
 }
 
 
-def quarantine_bad_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date text that cannot be read as a date, per table, row id and column."""
+def quarantine_bad_dates(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Date text that cannot be read as a date, per table, row id and column.
+
+    The list is published as ``date_quarantine``.  The tables themselves are published with
+    real dates in these columns, NULL where the text is on the list, so no row is lost.
+    """
     t = SourceTables(spark, source_dir)
-    return checks.union_all(
+    root = target_root or f"{warehouse_root(spark)}/dated"
+    bad = checks.union_all(
         [profiling.bad_date_values(name, t[name], list(cols)) for name, cols in DATE_TEXT_COLUMNS.items()]
     )
+    quarantine = publish.publish_and_read(bad, f"{root}/date_quarantine")
+    for name, cols in DATE_TEXT_COLUMNS.items():
+        publish.publish(t[name].withColumns({c: parse_date_text(c) for c in cols}), f"{root}/{name}")
+    return quarantine
 
 
 QUARANTINE_BAD_DATES_SQL = " UNION ALL ".join(

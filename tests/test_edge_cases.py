@@ -256,6 +256,9 @@ def test_security_map_global_and_inactive(spark):
     grants = default_grants(users, first_node=101, n_nodes=2)
     got = sorted(tuple(r) for r in security_map(grants, ancestor_closure(nodes), nodes).collect())
     assert got == [(1, 101), (1, 102), (1, 103), (1, 104), (2, 101), (2, 102), (2, 103)]
+    both = spark.createDataFrame([(5, 102, False), (5, 104, True), (6, 102, False), (6, 103, False)], grants.schema)
+    got = sorted(tuple(r) for r in security_map(both, ancestor_closure(nodes), nodes).collect())
+    assert got == [(5, 101), (5, 102), (5, 103), (5, 104), (6, 102), (6, 103)]
 
 
 def test_csv_parser_rules():

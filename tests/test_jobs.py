@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from auditlake.plans import dashboards, loading, reload, reports
+from auditlake.plans import dashboards, loading, quality, reload, reports
+from auditlake.sources import publish
 from auditlake.sources.tables import AUDIT_SOURCE_TABLES, read_table
 from tests.oracle import assert_same_rows
 
@@ -33,6 +34,22 @@ def test_rebuild_dimensions_reports_seven_tables(spark, sf001, tmp_path):
     assert rows["manual_tree"]["published"]
     for name, r in rows.items():
         assert r["published"] == (r["n_rows"] is not None)
+    outcomes = {r["check_name"]: r["passed"] for r in publish.read_published(spark, f"{tmp_path}/gate_outcomes").collect()}
+    assert outcomes["manual_tree_unique"]
+    assert all(outcomes.values()) == rows["division_tree"]["published"]
+
+
+def test_rows_with_bad_dates_are_kept_without_them(spark, sf001, tmp_path):
+    listed = quality.quarantine_bad_dates(spark, sf001, str(tmp_path))
+    assert publish.read_published(spark, f"{tmp_path}/date_quarantine").count() == listed.count()
+    for table, columns in quality.DATE_TEXT_COLUMNS.items():
+        source, loaded = read_table(spark, sf001, table), publish.read_published(spark, f"{tmp_path}/{table}")
+        assert loaded.count() == source.count() and loaded.columns == source.columns
+        for column in columns:
+            empty = source.where(f"{column} is null or {column} = ''").count()
+            bad = listed.where(f"table_name = '{table}' and column_name = '{column}'").count()
+            assert loaded.schema[column].dataType.typeName() == "date"
+            assert loaded.where(f"{column} is null").count() == empty + bad
 
 
 def test_timing_dashboard_counts(spark, sf001, tmp_path):
@@ -97,6 +114,8 @@ def test_sync_totals_per_action(spark, sf001, tmp_path):
     totals = {r["action"]: r["n"] for r in accounts.sync_totals(plan).collect()}
     assert totals.get("create", 0) == totals.get("grant", 0)
     assert sum(totals.values()) == plan.count()
+    published = publish.read_published(spark, f"{tmp_path}/account_change_totals")
+    assert {r["action"]: r["n"] for r in published.collect()} == totals
 
 
 def test_failed_table_keeps_previous_copy(spark, sf001, tmp_path):
