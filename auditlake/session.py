@@ -1,6 +1,6 @@
 """Recommended Spark settings for running the jobs over very large extracts.
 
-The jobs themselves never set session options; a deployment applies these (or its own)
+Apart from the size of Arrow batches, jobs set no session options; a deployment applies these (or its own)
 when it builds the session.  ``spark.checkpoint.dir`` must name a shared folder.
 """
 
