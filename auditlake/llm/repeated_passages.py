@@ -1,14 +1,15 @@
 """Passages repeated across documents, found by content-defined chunks.
 
-A gear hash rolls over each text's last bytes and cuts it before the words where the hash
-is small; line ends cut too.  A cut depends on the text around it alone, so an insertion
-shifts no chunk but its own.  Chunks with equal digests in different documents are
-repeats, and a run of neighbouring repeats is a passage.
+A gear hash rolls over each text's words.  Of every run of ``min_words`` words, the place
+where the hash is smallest begins a chunk half as long.  The place depends on those words
+alone, so documents that share the run share its chunk too, whatever stands around it.
+Equal chunks are only candidates: all ``min_words`` words of a run are compared before it
+counts as repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,111 +21,165 @@ from auditlake.llm.words import NOT_SPACE, _powers, mix, text_groups, words
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import materialize
 
-#: Bytes that the gear hash looks back on.
+#: Words that the gear hash looks at, if a chunk has as many.
 REACH = 16
-#: Passages up to this number (some 30 MB) are sent to every task, so that the texts needn't
+#: Places up to this number (some 30 MB) are sent to every task, so that the texts needn't
 #: be shuffled; more are joined by shuffle.
 SMALL = 500_000
-#: One word start in so many begins a chunk.
-MEAN_WORDS = 4
 
-_GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, np.uint16)
+_LOW = np.uint64((1 << 32) - 1)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte, the gear hash h = (h << 1) + gear[byte] of the last REACH bytes."""
-    rolled = _GEAR[data]
-    step = 1
-    while step < REACH:
-        rolled[step:] += rolled[:-step] << np.uint16(step)
+def gear_hashes(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """For each run of ``reach`` words (a power of two), the gear hash h = (h << 1) + word."""
+    rolled, step = hashes, 1
+    while step < reach:
+        rolled = rolled[step:] + (rolled[:-step] << np.uint64(step))
         step *= 2
     return rolled
 
 
-def chunks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number, first word, number of words, edges and digest of every chunk.
+def smallest_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Place of the smallest value (the last of equal ones) in each run of ``size`` values."""
+    least, step = (values & ~_LOW) | (_LOW - np.arange(len(values), dtype=np.uint64)), 1
+    while 2 * step <= size:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    rest = size - step
+    least = np.minimum(least[: len(least) - rest], least[rest:])
+    return (_LOW - (least & _LOW)).astype(np.int64)
+
+
+def run_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hash of the words from ``begin`` to before ``end``."""
+    up, down = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)))
+    return lambda begin, end: mix((sums[end] - sums[begin]) * down[begin])
+
+
+def chunks(data: np.ndarray, starts: np.ndarray, min_words: int = 50) -> tuple[np.ndarray, ...]:
+    """Neighbouring runs of ``min_words`` words that have the same chunk, as one block.
 
-    Edges: 1 if the chunk begins a line, plus 2 if it ends one.  The hash makes no cut where
-    it would look back past the start of the line, so a repeated line has equal chunks.
+    Text number, first word, number of runs, digest of all the block's words, and digest of
+    the chunk.  Equal blocks that follow each other, as in a word said over and over, are one.
     """
-    first, after, hashes = words(data, NOT_SPACE)
-    if not len(first):
-        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),)
+    first, _, hashes = words(data, NOT_SPACE)
+    if len(first) < min_words:
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     text = np.searchsorted(starts, first, "right") - 1
     text_word = np.searchsorted(first, starts[:-1])
-    line_ends = np.concatenate(([0], np.cumsum(data == 10)))
-    new_line = np.ones(len(first), bool)
-    new_line[1:] = line_ends[first[1:]] > line_ends[after[:-1]]
-    line_start = np.maximum.accumulate(np.where(new_line, first, 0))
-    cut = new_line | ((gear_hashes(data)[first - 1] < (1 << 16) // MEAN_WORDS) & (first - line_start >= REACH))
-    begin = np.flatnonzero(cut)
-    end = np.append(begin[1:], len(first))
-    edges = new_line[begin] + 2 * np.append(new_line[begin[1:]], True)
-    up, down = _powers(1 << max(20, len(first).bit_length()))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(first)], dtype=np.uint64)))
-    return text[begin], begin - text_word[text[begin]], end - begin, edges, mix((sums[end] - sums[begin]) * down[begin])
-
-
-def chunk_table(docs: DataFrame) -> DataFrame:
+    size = (min_words + 1) // 2
+    reach = 1 << (min(REACH, size).bit_length() - 1)
+    gear = gear_hashes(hashes, reach)[: len(first) - size + 1]
+    run = np.flatnonzero(text[: len(first) - min_words + 1] == text[min_words - 1 :])
+    chunk = smallest_places(gear, min_words - size + 1)[run]
+    begin = np.flatnonzero(np.diff(chunk, prepend=-1))
+    end = np.append(begin[1:], len(run))[: len(begin)]
+    digest = run_hashes(hashes)
+    block = digest(run[begin], run[end - 1] + min_words)
+    new = np.ones(len(begin), bool)
+    new[1:] = (block[1:] != block[:-1]) | (text[run[begin[1:]]] != text[run[begin[:-1]]])
+    begin, block = begin[new], block[new]
+    at, chunk = run[begin], chunk[begin]
+    n_runs = np.diff(np.append(begin, len(run)))
+    return text[at], at - text_word[text[at]], n_runs, block, digest(chunk, chunk + size)
+
+
+def chunk_table(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in text_groups(batches):
-            text, first_word, n_words, edges, digest = chunks(data, starts)
+            text, first_word, n_runs, block, chunk = chunks(data, starts, min_words)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()).take(pa.array(text)),
                     pa.array(first_word.astype(np.int32)),
-                    pa.array(n_words.astype(np.int32)),
-                    pa.array(edges.astype(np.int8)),
-                    pa.array(digest.view(np.int64)),
+                    pa.array(n_runs.astype(np.int32)),
+                    pa.array(block.view(np.int64)),
+                    pa.array(chunk.view(np.int64)),
                 ],
-                names=["doc_id", "first_word", "n_words", "edges", "digest"],
+                names=["doc_id", "first_word", "n_runs", "block", "chunk"],
             )
 
-    schema = "doc_id long, first_word int, n_words int, edges byte, digest long"
+    schema = "doc_id long, first_word int, n_runs int, block long, chunk long"
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
+def with_places(docs: DataFrame, places: DataFrame, size: str, how: str) -> DataFrame:
+    """``docs`` with a column ``_places``: the document's ``first_word`` and ``size`` pairs."""
+    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", size)).alias("_places"))
+    listed, counted = materialize(listed, "places", n=F.sum(F.size("_places")))
+    return docs.join(F.broadcast(listed) if (counted["n"] or 0) <= SMALL else listed, "doc_id", how)
+
+
+def run_table(docs: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """Hash of every run of ``min_words`` words in the given blocks."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, starts in text_groups(batches):
+            first, _, hashes = words(data, NOT_SPACE)
+            places = batch.column("_places")
+            row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+            begin, n_runs = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in places.flatten().flatten())
+            row, begin = np.repeat(row, n_runs), np.repeat(begin, n_runs)
+            begin += np.arange(len(begin)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+            at = begin + np.searchsorted(first, starts[:-1])[row]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").cast(pa.int64()).take(pa.array(row)),
+                    pa.array(begin.astype(np.int32)),
+                    pa.array(run_hashes(hashes)(at, at + min_words).view(np.int64)),
+                ],
+                names=["doc_id", "first_word", "run"],
+            )
+
+    placed = with_places(docs.select("doc_id", "text"), blocks, "n_runs", "inner")
+    return map_batches(placed, run, "doc_id long, first_word int, run long")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Passages that an earlier document (by doc_id) has too.
+    """Passages of at least ``min_words`` words that an earlier document (by doc_id) has too.
 
-    A run of repeated chunks is a passage if it has ``min_words`` words.  Half as many do
-    where it begins or ends inside a line, since a passage may then go on inside the next
-    chunk.  Repeats inside one document, and null or empty texts, give none.  Words are runs of anything but white
+    Every ``min_words`` words in a row that an earlier document holds are part of a passage,
+    and no other words are.  Where the source changes, passages overlap.  Repeats inside one
+    document, and null or empty texts, give none.  Words are runs of anything but white
     space; A-Z count as a-z.  Other columns are ignored.
 
-    Returns ``doc_id, first_word`` (from 0), ``n_words, source_doc_id`` (the smallest
-    document that holds part of the passage).
+    Returns ``doc_id, first_word`` (from 0), ``n_words, source_doc_id`` (an earlier document
+    that holds every ``min_words`` words in a row of the passage).
     """
-    table = chunk_table(docs)
-    spread = table.groupBy("digest").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    repeated = materialize(spread.where("source < last").select("digest", "source"), "repeated-chunks")
-    found = table.join(repeated, "digest").where("doc_id > source").drop("digest")
-    # Dealt out by document once, for the repeated rows as well as for the runs.
-    found = found.repartition("doc_id").dropDuplicates(["doc_id", "first_word"])
-    in_order = Window.partitionBy("doc_id").orderBy("first_word")
-    begins = F.col("first_word") > F.lag(F.expr("first_word + n_words"), 1, -1).over(in_order)
-    runs = found.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    table = materialize(chunk_table(docs, min_words), "chunks")
+    spread = table.groupBy("chunk").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("block") < F.max("block")).alias("varied")
+    )
+    repeated = materialize(spread.where("first < last").select("chunk", "varied"), "repeated-chunks")
+    found = materialize(table.join(repeated, "chunk").drop("chunk"), "repeated-blocks")
+    found = found.join(found.groupBy("block").agg(F.min("doc_id").alias("source_doc_id")), "block")
+    found = materialize(found.drop("block"), "placed-blocks")
+    # The first document with a block may share a part of it with other blocks of that chunk.
+    runs = materialize(run_table(docs, found.where("doc_id = source_doc_id and varied"), min_words), "runs")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
+    parts = runs.join(shared.where("source_doc_id < last"), "run").withColumn("n_runs", F.lit(1))
+    columns = ["doc_id", "first_word", "n_runs", "source_doc_id"]
+    both = found.select(columns).union(parts.select(columns)).where("doc_id > source_doc_id")
+    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("first_word")
+    begins = F.col("first_word") > F.lag(F.expr("first_word + n_runs"), 1, -1).over(in_order)
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(
-            F.min("first_word").alias("first_word"),
-            F.sum("n_words").cast("int").alias("n_words"),
-            F.min("source").alias("source_doc_id"),
-            (F.min_by("edges", "first_word") % 2 + F.floor(F.max_by("edges", "first_word") / 2)).alias("whole_lines"),
-        )
-        .where((F.col("n_words") >= min_words) | (F.col("whole_lines") < 2) & (F.col("n_words") * 2 >= min_words))
-        .drop("run", "whole_lines")
+        both.withColumn("begins", begins.cast("int"))
+        .withColumn("passage", F.sum("begins").over(in_order))
+        .groupBy("doc_id", "source_doc_id", "passage")
+        .agg(F.min("first_word").alias("first_word"), (F.sum("n_runs") + min_words - 1).cast("int").alias("n_words"))
+        .select("doc_id", "first_word", "n_words", "source_doc_id")
     )
 
 
 def without_words(text: str, passages: Iterable[tuple[int, int]]) -> str:
-    """``text`` without the given runs (first word, number of words)."""
+    """``text`` without the given runs (first word, number of words), which may overlap."""
     data = text.encode()
     first, after, _ = words(np.frombuffer(data, np.uint8), NOT_SPACE)
     kept, at = [], 0
     for start, size in sorted(passages):
         kept.append(data[at : first[start]])
-        at = int(after[start + size - 1])
+        at = max(at, int(after[start + size - 1]))
     return b"".join([*kept, data[at:]]).decode()
 
 
@@ -133,10 +188,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Columns stay as they are; ``n_chars``, if there, is set anew for changed texts.
     """
-    found = repeated_passages(docs, min_words).groupBy("doc_id")
-    spans = found.agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
-    spans, size = materialize(spans, "passages", n=F.sum(F.size("_spans")))
-    spans = F.broadcast(spans) if (size["n"] or 0) <= SMALL else spans
+    placed = with_places(docs, repeated_passages(docs, min_words), "n_words", "left")
 
     @F.pandas_udf("string")
     def cut(texts, spans):
@@ -144,10 +196,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             spans, lambda text, s: text if s is None else without_words(text, [(p["first_word"], p["n_words"]) for p in s])
         )
 
-    joined = docs.join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
+    joined = placed.withColumn("text", cut("text", "_places"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
+        joined = joined.withColumn("n_chars", F.when(F.col("_places").isNull(), F.col("n_chars")).otherwise(length))
     return joined.select(docs.columns)
 
 

@@ -98,6 +98,49 @@ def test_repeated_passages_are_found_and_cut(docs, texts, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def covered_words(texts, size):
+    """Words of each text that lie in ``size`` words in a row of an earlier text."""
+    seen, covered = set(), {}
+    for i, text in sorted(texts.items()):
+        said = text.lower().split()
+        runs = [tuple(said[k : k + size]) for k in range(len(said) - size + 1)]
+        covered[i] = {k + j for k, run in enumerate(runs) if run in seen for j in range(size)}
+        seen |= set(runs)
+    return covered
+
+
+def reported_words(spark, texts, size):
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), size)
+    reported = {i: set() for i in texts}
+    for r in found.collect():
+        said, source = texts[r.doc_id].lower().split(), texts[r.source_doc_id].lower().split()
+        held = {tuple(source[k : k + size]) for k in range(len(source) - size + 1)}
+        assert r.source_doc_id < r.doc_id and r.n_words >= size
+        assert all(tuple(said[k : k + size]) in held for k in range(r.first_word, r.first_word + r.n_words - size + 1))
+        reported[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
+    return reported
+
+
+def test_passages_are_exact_wherever_lines_break(spark):
+    texts = {}
+    for i in range(0, 120, 2):
+        passage = prose(1000 + i, 49 + i % 3)
+        broken = " ".join(passage[:3]) + "\n" + " ".join(passage[3:]) + "\n"
+        for k in (i, i + 1):
+            texts[k] = " ".join(prose(2000 + k, 30)) + " " + (broken if i % 4 else " ".join(passage).upper() + " ") + " ".join(prose(3000 + k, 30))
+    expected = covered_words(texts, 50)
+    assert sum(map(bool, expected.values())) == 40
+    assert reported_words(spark, texts, 50) == expected
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 12])
+def test_passages_are_exact_in_texts_of_few_words(spark, size):
+    chosen = random.Random(size)
+    texts = {i: " ".join(chosen.choices("ab" if i % 3 else "abcdef", k=chosen.randint(0, 60))) for i in range(40)}
+    texts |= {40: "a " * 90, 41: "b " + "a " * 70, 42: "a b " * 40}
+    assert reported_words(spark, texts, size) == covered_words(texts, size)
+
+
 def test_an_insertion_shifts_no_later_chunk():
     words = prose(6, 400)
 
