@@ -141,6 +141,12 @@ def test_passages_are_exact_in_texts_of_few_words(spark, size):
     assert reported_words(spark, texts, size) == covered_words(texts, size)
 
 
+def test_parts_from_different_documents_are_no_passage(spark):
+    parts = [prose(seed, 30) for seed in range(4)]
+    texts = {i: " ".join(part) for i, part in enumerate(parts)} | {9: "\n".join(" ".join(part) for part in parts)}
+    assert not any(reported_words(spark, texts, 50).values())
+
+
 def test_an_insertion_shifts_no_later_chunk():
     words = prose(6, 400)
 
