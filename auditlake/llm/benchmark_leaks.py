@@ -1,7 +1,7 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
-Texts become templates: numbers, units after a number, and capitalised names inside a
-sentence turn into typed placeholders.  Windows of template words are joined by hash.  Of
+Texts become templates: each whole number, unit after a number, and run of capitalised
+words turns into one typed placeholder, however many words its value has.  Windows of template words are joined by hash.  Of
 the documents that share most windows of a question, those stay in which every slot value
 of the question was replaced by one value throughout.  All of it is built-in column
 functions.
@@ -25,13 +25,28 @@ SMALL = 1_000_000
 
 
 def marked_words(text: Column) -> Column:
-    """The text's words in lower case without punctuation; #, ~ and @ lead slot values."""
-    text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, r"[#~@]", " ")
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)", "@$1")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}.,])\p{N}+(?:[.,]\p{N}+)*", "#$0")
-    text = F.regexp_replace(text, rf"(?<=\p{{N}} )({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "~$1")
-    return F.split(F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}#~@]+", " "))), " ")
+    """The text's words in lower case without punctuation; #, ~ and @ lead slot values.
+
+    A slot value is one word: 1,250 gives #1_250 and New York gives @new_york.
+    """
+    text = F.translate(F.coalesce(text, F.lit("")), "#~@_", "    ")
+    text = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "_")
+    text = F.regexp_replace(text, r"(\p{Lu}\p{Ll}\p{L}*)[\s'’-]+(?=\p{Lu}\p{Ll})", "$1_")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}_])(?=\p{Lu}\p{Ll})", "@")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}_])(?=\p{N})", "#")
+    text = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}#@_]+", " ")))
+    text = F.regexp_replace(text, rf"(?<=\p{{N}} )(?=(?:{'|'.join(UNITS)})(?: |$))", "~")
+    return F.split(text, " ")
+
+
+def forms(text: Column) -> Column:
+    """A question's marked words as it stands, in small letters, and without punctuation.
+
+    Names show by their capitals and end at punctuation, so a copy that lost either has
+    another template.
+    """
+    bare = F.regexp_replace(text, r"[^\p{L}\p{N}\s](?!\p{N})", " ")
+    return F.array(marked_words(text), marked_words(F.lower(text)), marked_words(bare))
 
 
 def template(marked: Column) -> Column:
@@ -55,9 +70,14 @@ def windows(words: Column, size: int) -> Column:
 
 
 def consistent(question: Column, document: Column) -> Column:
-    """Whether slot values of aligned words map one to one."""
+    """Whether slot values of aligned words map one to one.
+
+    A name at either end may have run together with a name beside the question, so it
+    doesn't count.
+    """
     pairs = F.zip_with(question, document, lambda q, d: F.struct(q.alias("q"), d.alias("d")))
-    slots = F.array_distinct(F.filter(pairs, lambda p: p["q"].rlike("^[#~@]") & p["d"].rlike("^[#~@]")))
+    inner = F.filter(pairs, lambda p, at: ~p["q"].startswith("@") | (at > 0) & (at < F.size(question) - 1))
+    slots = F.array_distinct(F.filter(inner, lambda p: p["q"].rlike("^[#~@]") & p["d"].rlike("^[#~@]")))
     values = [F.size(F.array_distinct(slots.getField(side))) for side in ("q", "d")]
     return (F.size(slots) == values[0]) & (F.size(slots) == values[1])
 
@@ -68,26 +88,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, s
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are
     ignored.  A question leaks if at least ``share`` of its windows of ``size`` template
     words stand in the document at the same distances and its slot values are exchanged
-    consistently.  Case, punctuation and white space don't matter.  Null and empty texts,
+    consistently.  Punctuation and white space don't matter, nor does it if all is in capitals or
+    in small letters.  Null and empty texts,
     and questions without words, leak nowhere.
 
     Returns ``doc_id, item_id, share`` (of the question's windows).
     """
     questions = (
         benchmark.where("item_id is not null")
-        .select("item_id", marked_words(F.col("text")).alias("question"))
+        .select("item_id", F.explode(forms(F.col("text"))).alias("question"))
         .where("question[0] <> ''")
         .dropDuplicates(["item_id", "question"])
+        .withColumn("form", F.xxhash64("question"))
     )
-    listed = questions.select("item_id", "question", F.explode(windows(template(F.col("question")), size)).alias("w"))
-    listed = materialize(listed.select("item_id", F.size("question").alias("n"), "w.hash", F.col("w.at").alias("q_at")), "questions")
+    listed = questions.select("item_id", "form", "question", F.explode(windows(template(F.col("question")), size)).alias("w"))
+    listed = listed.select("item_id", "form", F.size("question").alias("n"), "w.hash", F.col("w.at").alias("q_at"))
+    listed = materialize(listed, "questions")
     known = listed.select("hash").distinct()
     known = F.broadcast(known) if listed.count() <= SMALL else known
 
     texts = docs.select("doc_id", marked_words(F.col("text")).alias("words"))
     seen = texts.select("doc_id", F.explode(windows(template(F.col("words")), size)).alias("w"))
     seen = seen.select("doc_id", "w.hash", F.col("w.at").alias("at")).join(known, "hash", "left_semi")
-    placed = seen.join(listed, "hash").groupBy("doc_id", "item_id", "n", (F.col("at") - F.col("q_at")).alias("offset"))
+    placed = seen.join(listed, "hash").groupBy("doc_id", "item_id", "form", "n", (F.col("at") - F.col("q_at")).alias("offset"))
     matched = placed.agg(F.count_distinct("q_at").alias("matched"))
     total = F.greatest(F.col("n") - size + 1, F.lit(1))
     near = materialize(
@@ -95,11 +118,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, s
     )
     aligned = (
         docs.join(near, "doc_id")
-        .select("doc_id", "item_id", "offset", "n", "share", marked_words(F.col("text")).alias("words"))
-        .join(questions, "item_id")
+        .select("doc_id", "item_id", "form", "offset", "n", "share", marked_words(F.col("text")).alias("words"))
+        .join(questions, ["item_id", "form"])
     )
-    start = F.greatest(F.col("offset"), F.lit(0)) + 1
-    same = consistent(F.col("question"), F.slice("words", start, F.col("n")))
+    # The offset is negative where the document begins inside the question.
+    start, missing = (F.greatest(at, F.lit(0)) + 1 for at in (F.col("offset"), -F.col("offset")))
+    same = consistent(F.slice("question", missing, F.col("n")), F.slice("words", start, F.col("n") - missing + 1))
     return aligned.where(same).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 

@@ -172,6 +172,23 @@ def test_questions_leak_also_with_other_slot_values(spark, empty):
     assert benchmark_leaks.benchmark_leaks(empty, items).count() == 0
 
 
+def test_questions_leak_with_values_of_other_lengths(spark):
+    question = (
+        "Boston sells 1,250 pens at 3.50 dollars and 75 books. Anna rides from Boston to Rome. "
+        "Berta pays 12.25 dollars for the ride from Rome and gives Anna 1,250 pens. What is left for Berta"
+    )
+    other = question
+    for old, new in {"Boston": "New York", "1,250": "900", "3.50": "4", "75": "1,000,000", "Anna": "Jean-Luc", "Berta": "Carla Maria"}.items():
+        other = other.replace(old, new)
+    filler = " ".join(prose(3, 40))
+    leaks = [other, question, question.lower(), question.upper(), question.replace(".", "").replace("350", "3.50"), question.split(" ", 2)[2]]
+    leaks.append(f"{filler} Dora {other} Dora {filler}")
+    clean = [other.replace("900 pens at", "4 pens at"), question.replace("to Rome", "to Boston"), filler]
+    docs = spark.createDataFrame(list(enumerate(leaks + clean)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_leaks.benchmark_leaks(docs, items).collect()} == set(range(len(leaks)))
+
+
 def test_quality_is_learnt_and_odd_tables_score(spark, docs, empty):
     good = [(i, " ".join(prose(i, 50)), 1) for i in range(150)]
     poor = [(i, " ".join(word + "$$$" for word in prose(i, 50)), 0) for i in range(150, 300)]
