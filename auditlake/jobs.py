@@ -17,9 +17,10 @@ from auditlake.plans import (
     reload,
     reports,
     schemas,
+    trends,
 )
 
-_MODULES = (dimensions, quality, reports, cleaning, accounts, schemas, reload, loading, dashboards, analytics)
+_MODULES = (dimensions, quality, reports, cleaning, accounts, schemas, reload, loading, dashboards, analytics, trends)
 
 
 def available_jobs() -> dict:
@@ -33,6 +34,7 @@ def available_jobs() -> dict:
                 and not name.startswith("_")
                 and fn.__module__ == module.__name__
                 and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+                and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
                 and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
             ):
                 jobs[name] = fn

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.dates import parse_date_text
 from auditlake.functions.flags import is_open_flag
 from auditlake.operators.hierarchy import finding_chapters, finding_manual_codes
-from auditlake.operators.organisation import audit_divisions, finding_divisions
+from auditlake.operators.organisation import audit_divisions, business_units, finding_divisions
 from auditlake.operators.ranking import seeded_sample_per_group
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -127,6 +127,42 @@ def overdue_findings_by_auditor(
     )
 
 
+def control_findings_by_unit(
+    controls: DataFrame, closure: DataFrame, universe: DataFrame, contains_pu: DataFrame, issue: DataFrame
+) -> DataFrame:
+    """Controls, ineffective controls and open findings of every business unit.
+
+    ``controls`` are records of the control register, all text; one belongs to the unit whose
+    id is its ``unit_id``.  A finding belongs to a unit if its audit is linked to the unit or to
+    a node below it (``closure``), and counts once however many links there are.  Findings are
+    added up per audit first, so an audit with most of them is one row in every join.
+    """
+    units = business_units(universe).select(F.col("id").alias("business_unit_id"), "entity_name")
+    unit_id = F.trim("unit_id")
+    register = (
+        controls.where(F.col("control_id").isNotNull() & unit_id.rlike(r"^[0-9]+\z"))
+        .select(unit_id.try_cast("bigint").alias("business_unit_id"), "control_id", (F.lower(F.trim("status")) == "ineffective").alias("bad"))
+        .groupBy("business_unit_id", "control_id")
+        .agg(F.coalesce(F.max("bad"), F.lit(False)).alias("bad"))
+        .groupBy("business_unit_id")
+        .agg(F.count(F.lit(1)).alias("n_controls"), F.count_if("bad").alias("n_ineffective"))
+    )
+    below = closure.join(units.select(F.col("business_unit_id").alias("ancestor_id")), "ancestor_id", "left_semi")
+    audits = (
+        contains_pu.join(below, F.col("planning_unit_id") == F.col("node_id"))
+        .select("auditing_id", F.col("ancestor_id").alias("business_unit_id"))
+        .distinct()
+    )
+    per_audit = open_findings(issue).groupBy("auditing_id").agg(F.count(F.lit(1)).alias("n"))
+    found = audits.join(per_audit, "auditing_id").groupBy("business_unit_id").agg(F.sum("n").alias("n_open_findings"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_controls", "n_ineffective", "n_open_findings")]
+    return (
+        units.join(register, "business_unit_id", "left")
+        .join(found, "business_unit_id", "left")
+        .select("business_unit_id", "entity_name", *counts)
+    )
+
+
 def closure_rate_by_manual(issue: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """Share of closed findings closed on or before their due date, per manual."""
     closed = parse_date_text("closed_date")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlake.operators.sequence import with_neighbors
-from auditlake.operators.status import status_transitions
+from auditlake.operators.status import status_intervals
 from auditlake.sources import publish
 
 SCD2_SCHEMA = "source_id bigint, auditing_id bigint, status string, valid_from date, valid_to date, is_current boolean"
@@ -43,21 +42,15 @@ def read_appended(spark: SparkSession, table_root: str, schema) -> DataFrame:
     return publish.read_parts(spark, table_root, schema)
 
 
-def scd2_from_transitions(transitions: DataFrame) -> DataFrame:
-    """Type-2 rows: each transition valid until the audit's next one."""
-    seq = with_neighbors(
-        transitions.select("id", "auditing_id", "to_status", "change_date"),
-        ["auditing_id"],
-        ["change_date", "id"],
-        next_cols={"valid_to": "change_date", "_next_id": "id"},
-    )
-    return seq.select(
+def scd2_rows(intervals: DataFrame) -> DataFrame:
+    """Type-2 rows: each status is valid until the audit's next change."""
+    return intervals.select(
         F.col("id").alias("source_id"),
         "auditing_id",
         F.col("to_status").alias("status"),
         F.col("change_date").alias("valid_from"),
-        "valid_to",
-        F.col("_next_id").isNull().alias("is_current"),
+        F.col("next_change_date").alias("valid_to"),
+        F.col("next_id").isNull().alias("is_current"),
     )
 
 
@@ -79,7 +72,7 @@ def merge_status_batch(batch: DataFrame, store_root: str, wal_state: DataFrame,
         return
     log = publish.read_parts(spark, log_root, batch.schema)
     affected = batch.select("auditing_id").distinct()
-    recomputed = scd2_from_transitions(status_transitions(log.join(affected, "auditing_id", "left_semi"), wal_state))
+    recomputed = scd2_rows(status_intervals(log.join(affected, "auditing_id", "left_semi"), wal_state))
     publish.append_part(recomputed.withColumn("_seq", F.lit(publish.new_run_key())), parts_root, batch_key)
 
 
@@ -89,9 +82,8 @@ def _history_with_seq(spark: SparkSession, store_root: str) -> DataFrame:
     watermark = None
     frames = []
     if publish.is_published(spark, base_root):
-        latest = publish.latest_version(spark, base_root)
-        watermark = latest.rsplit("/", 1)[-1].split("-")[1]
-        frames.append(spark.read.schema(schema).parquet(latest))
+        watermark = publish.latest_run_key(spark, base_root)
+        frames.append(publish.read_published_version(spark, base_root, watermark))
     parts = publish.read_parts(spark, f"{store_root}/history_parts", schema)
     if watermark is not None:
         parts = parts.where(F.col("_seq") > F.lit(watermark))

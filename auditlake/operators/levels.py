@@ -1,7 +1,6 @@
-"""Level-by-level walks over parent-pointer trees.
+"""Walks over parent-pointer trees.
 
-Trees are stored as rows ``(id, parent_id)``.  Walks proceed one level per step with an
-equi-join, so every step is a distributed join and no tree is gathered in one place.
+Trees are stored as rows ``(id, parent_id)``.  Walks proceed in steps, each an equi-join, so every step is a distributed join and no tree is gathered in one place.
 Each new level is written as Parquet under the session's checkpoint folder: the lineage
 stays short whatever the depth, a lost executor recomputes at most one level, and the
 optimizer knows the size of the result (small trees are broadcast by size later).
@@ -69,30 +68,28 @@ def valid_edges(nodes: DataFrame) -> DataFrame:
 def ancestor_closure(nodes: DataFrame) -> DataFrame:
     """Every node with itself (distance 0) and each ancestor by following ``parent_id``.
 
-    Following stops at a NULL parent or at a parent id that is no node's id.  Raises
+    Following stops at a NULL parent or at a parent id that is no node's id.  Every round
+    doubles the distance covered, so a tree of depth d takes about log2(d) rounds.  Raises
     ``CycleError`` when a parent chain comes back to its start node.
     """
-    edges = valid_edges(nodes).select(F.col("id").alias("e_id"), F.col("parent_id").alias("e_parent"))
-    self_rows = nodes.select(
-        F.col("id").alias("ancestor_id"), F.col("id").alias("node_id"), F.lit(0).alias("distance")
-    ).distinct()
-    level = edges.select(
-        F.col("e_parent").alias("ancestor_id"), F.col("e_id").alias("node_id"), F.lit(1).alias("distance")
-    ).distinct()
-    levels = [self_rows]
+    edges = valid_edges(nodes).select(F.col("parent_id").alias("ancestor_id"), F.col("id").alias("node_id")).distinct()
+    parts = [nodes.select(F.col("id").alias("ancestor_id"), F.col("id").alias("node_id"), F.lit(0).alias("distance")).distinct()]
+    jumps, reach = edges, 1
     while True:
-        level, stats = _cut_counting(level, n_cycles=F.count_if(F.col("ancestor_id") == F.col("node_id")))
+        known = parts[0]
+        for part in parts[1:]:
+            known = known.unionByName(part)
+        step = jumps.select(F.col("ancestor_id").alias("_top"), F.col("node_id").alias("_from"))
+        further = known.join(step, F.col("ancestor_id") == F.col("_from")).select(
+            F.col("_top").alias("ancestor_id"), "node_id", (F.col("distance") + reach).alias("distance")
+        )
+        further, stats = _cut_counting(further, n_cycles=F.count_if(F.col("ancestor_id") == F.col("node_id")))
         if stats["n_cycles"]:
             raise CycleError("parent chain revisits a node: the tree has a cycle")
         if stats["n"] == 0:
-            break
-        levels.append(level)
-        level = level.join(edges, level["ancestor_id"] == edges["e_id"], "inner").select(
-            F.col("e_parent").alias("ancestor_id"),
-            F.col("node_id"),
-            (F.col("distance") + 1).alias("distance"),
-        )
-    out = levels[0]
-    for nxt in levels[1:]:
-        out = out.unionByName(nxt)
-    return out
+            return known
+        parts.append(further)
+        reach *= 2
+        # The longest way found so far and one edge more make the next jump.
+        longest = further.where(F.col("distance") == reach - 1).select(F.col("ancestor_id").alias("_via"), "node_id")
+        jumps = longest.join(edges.withColumnRenamed("node_id", "_at"), F.col("_via") == F.col("_at")).select("ancestor_id", "node_id")

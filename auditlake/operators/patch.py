@@ -21,8 +21,9 @@ def keyed_patch(df: DataFrame, patches: DataFrame, key: str, columns: list[str],
         p = F.broadcast(p)
     joined = df.join(p, df[key] == p["_patch_key"], "left")
     out = []
+    patched = {c.lower() for c in columns}
     for c in df.columns:
-        if c in columns:
+        if c.lower() in patched:
             out.append(F.when(F.col("_patched"), F.col(f"_patch_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c))
         else:
             out.append(df[c])

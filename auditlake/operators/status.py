@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.operators.sequence import with_neighbors
+from auditlake.operators.intervals import state_changes
 
 
 def status_names(wal_state: DataFrame) -> DataFrame:
@@ -24,30 +24,30 @@ def _name_of(states: DataFrame, df: DataFrame, id_col: str, out: str) -> DataFra
     return df.join(lookup, df[id_col] == lookup[f"_{out}_id"], "left").drop(f"_{out}_id")
 
 
-def status_transitions(log: DataFrame, wal_state: DataFrame) -> DataFrame:
-    """One row per real status change: consecutive repeats within an audit are dropped.
+def status_intervals(log: DataFrame, wal_state: DataFrame) -> DataFrame:
+    """One row per real status change of an audit, up to its next one.
 
-    The previous kept row of an audit always has the status of the previous log row
-    (a dropped row repeats the status of the kept row before it), so one look-back
-    per row decides both whether the row is kept and its ``from_status``.
+    Columns: those of ``status_transitions``, ``next_change_date`` and ``next_id`` (NULL for the
+    current status).  Consecutive repeats of a status within an audit are dropped.
     """
     rows = log.where(F.col("wal_state_id").isNotNull()).select("id", "auditing_id", "wal_state_id", "change_date")
-    seq = with_neighbors(rows, ["auditing_id"], ["change_date", "id"], prev_cols={"prev_state_id": "wal_state_id"})
-    kept = seq.where(F.col("prev_state_id").isNull() | (F.col("prev_state_id") != F.col("wal_state_id")))
+    kept = state_changes(rows, "auditing_id", "wal_state_id", ["change_date", "id"], F.trunc("change_date", "month"))
     states = status_names(wal_state)
-    named = _name_of(states, _name_of(states, kept, "wal_state_id", "to_status"), "prev_state_id", "from_status")
-    return named.select("id", "auditing_id", "from_status", "to_status", "change_date")
+    named = _name_of(states, _name_of(states, kept, "wal_state_id", "to_status"), "previous", "from_status")
+    return named.select(
+        "id", "auditing_id", "from_status", "to_status", "change_date",
+        F.col("next.change_date").alias("next_change_date"), F.col("next.id").alias("next_id"),
+    )
 
 
-def status_durations(transitions: DataFrame) -> DataFrame:
-    """Whole days from each transition to the audit's next one; NULL for the current."""
-    seq = with_neighbors(
-        transitions.select("id", "auditing_id", "to_status", "change_date"),
-        ["auditing_id"],
-        ["change_date", "id"],
-        next_cols={"next_change_date": "change_date"},
-    )
-    return seq.select(
+def status_transitions(log: DataFrame, wal_state: DataFrame) -> DataFrame:
+    """One row per real status change: consecutive repeats within an audit are dropped."""
+    return status_intervals(log, wal_state).drop("next_change_date", "next_id")
+
+
+def status_durations(intervals: DataFrame) -> DataFrame:
+    """Whole days from each change to the audit's next one; NULL for the current status."""
+    return intervals.select(
         "id",
         "auditing_id",
         F.col("to_status").alias("status"),

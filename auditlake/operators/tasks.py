@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.operators.intervals import state_changes
+
 # Warehouse tasks whose hourly runs feed the report tables; each must have started today.
 MONITORED_TASKS = (
     "RPT_TIMING_FACT_DELETE",
@@ -94,5 +96,29 @@ def task_run_duration_stats(history: DataFrame) -> DataFrame:
         F.min("seconds").alias("min_s"),
         F.max("seconds").alias("max_s"),
         F.avg("seconds").alias("mean_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").alias("p95_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").cast("bigint").alias("p95_s"),
+    )
+
+
+def empty_report_windows(history: DataFrame) -> DataFrame:
+    """Periods in which a report table stood empty, between its delete and its insert task.
+
+    A successful run of ``<report>_DELETE`` empties a report and one of ``<report>_INSERT``
+    fills it; of runs completed at the same time, deletes come first.  Further deletes of an
+    empty report and inserts into a filled one change nothing.  ``empty_to`` is NULL while no
+    insert has followed.  Runs are compared day by day, so a report with most of the runs is
+    spread over many tasks.
+    """
+    runs = (
+        history.where((F.col("state") == "SUCCEEDED") & F.col("completed_time").isNotNull() & F.col("name").rlike(r"(?s)^.*_(DELETE|INSERT)\z"))
+        .select(
+            F.expr("substring(name, 1, length(name) - 7)").alias("report"),
+            "completed_time",
+            F.col("name").endswith("_INSERT").alias("filled"),
+        )
+        .distinct()
+    )
+    changes = state_changes(runs, "report", "filled", ["completed_time", "filled"], F.to_date("completed_time"))
+    return changes.where(~F.col("filled")).select(
+        "report", F.col("completed_time").alias("empty_from"), F.col("next.completed_time").alias("empty_to")
     )

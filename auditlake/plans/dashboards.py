@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.operators import checks, findings, hierarchy, organisation, status
+from auditlake.plans import reports
 from auditlake.sources import publish
 from auditlake.sources.tables import SourceTables
-from auditlake.sources.workspace import warehouse_root
+from auditlake.sources.workspace import materialize, warehouse_root
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -103,8 +104,9 @@ def refresh_audit_timing_dashboard(spark: SparkSession, source_dir: str, target_
     non-blocking checks reported as violating-group counts."""
     t = SourceTables(spark, source_dir)
     out = _Publisher(spark, target_root or f"{warehouse_root(spark)}/timing")
-    transitions = out.write("status_transitions", status.status_transitions(t.wal_state_log, t.wal_state))
-    durations = out.write("status_durations", status.status_durations(transitions))
+    intervals = materialize(status.status_intervals(t.wal_state_log, t.wal_state), "status_intervals")
+    transitions = out.write("status_transitions", intervals.drop("next_change_date", "next_id"))
+    durations = out.write("status_durations", status.status_durations(intervals))
     aggregated = out.write("status_aggregation", status.status_aggregation(durations))
     out.write("status_moving_average", status.status_moving_average(aggregated))
     n_entity = checks.entity_key_repeats(t.audit_universe).count()
@@ -113,6 +115,35 @@ def refresh_audit_timing_dashboard(spark: SparkSession, source_dir: str, target_
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+def refresh_audit_timing_input(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Publish the timing input table, then check that no row of it repeats.
+
+    Columns: n_rows, n_repeats, max_rowcount (size of the largest group of equal rows), passed.
+    The repeated rows with their count, worst first, are published as
+    ``audit_status_timing_input_repeats``.  A failed check doesn't undo the refresh.
+    """
+    root = target_root or f"{warehouse_root(spark)}/timing"
+    table = publish.publish_and_read(reports.audit_status_timing_input(spark, source_dir), f"{root}/audit_status_timing_input")
+    groups = materialize(table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("rowcount")), "timing_input_groups")
+    repeats = groups.where("rowcount > 1")
+    publish.publish(repeats.orderBy(F.desc("rowcount")), f"{root}/audit_status_timing_input_repeats")
+    n_repeats = F.count_if(F.col("rowcount") > 1)
+    return groups.agg(
+        F.coalesce(F.sum("rowcount"), F.lit(0)).cast("bigint").alias("n_rows"),
+        n_repeats.alias("n_repeats"),
+        F.max("rowcount").alias("max_rowcount"),
+        (n_repeats == 0).alias("passed"),
+    )
+
+
+def run_timing_input_gate(spark: SparkSession, source_dir: str, target_root: str | None = None) -> list:
+    """Refresh the timing input table and raise ``GateFailed`` after the report if rows repeat."""
+    report = refresh_audit_timing_input(spark, source_dir, target_root).collect()
+    if not report[0]["passed"]:
+        raise checks.GateFailed(f"{report[0]['n_repeats']} rows of the timing input repeat", report)
+    return report
+
+
 def refresh_audit_status_dashboard(
     spark: SparkSession, source_dir: str, target_root: str | None = None, as_of: dt.date = AS_OF
 ) -> DataFrame:

@@ -20,10 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auditlake.operators.checks import union_all
 from auditlake.operators.conform import conform_to_target, reload_target
 from auditlake.operators.patch import keyed_patch
-from auditlake.sources import publish
+from auditlake.sources import publish, staging
 from auditlake.sources.tables import AUDIT_SOURCE_TABLES, SourceTables
 from auditlake.sources.workspace import warehouse_root
 
@@ -90,6 +92,68 @@ def replicate_tables(
         return [f.result() for f in futures]
 
 
+def load_into_target(spark: SparkSession, stage_root: str, target_root: str, name: str, patches=STATUS_LOG_PATCHES) -> int | None:
+    """Replace the rows of an existing target table with the staged copy of ``name``.
+
+    The target alone says which columns there are, in which order and of which types; staged
+    columns bind to them by case-insensitive name.  Returns the number of rows loaded.
+    """
+    target = publish.read_published(spark, f"{target_root}/{name}").schema
+    rows = conform_to_target(staging.staged_rows(spark, stage_root, rf"{name}\.parquet.*"), target)
+    if name == "wal_state_log":
+        rows = patch_status_log(rows, patches)
+    return publish.publish(rows, f"{target_root}/{name}").n_rows
+
+
+def reload_into_targets(
+    spark: SparkSession, source_dir: str, target_root: str, stage_root: str,
+    tables=AUDIT_SOURCE_TABLES, patches=STATUS_LOG_PATCHES, parallel_tables: int = 4,
+) -> list[TableResult]:
+    """Stage every table as it is, then load it into its existing target table.
+
+    A table that fails, also because nothing is staged for it or it has no target, keeps its
+    old rows, and the others go on.  Afterwards the staged files are deleted, and so are
+    copies of a target that this process wrote and has now replaced.
+    """
+    t = SourceTables(spark, source_dir)
+
+    def one(name: str) -> TableResult:
+        staged = None
+        try:
+            staged = publish.publish(t[name], f"{stage_root}/{name}.parquet")
+            n_rows = load_into_target(spark, stage_root, target_root, name, patches)
+            publish.remove_superseded(spark, f"{target_root}/{name}")
+            return TableResult(name, n_rows, "published")
+        except Exception:
+            log.exception("reload of %s into its target failed", name)
+            return TableResult(name, None, "failed")
+        finally:
+            if staged:
+                publish.remove_published(spark, staged)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        return list(pool.map(one, tables))
+
+
+def target_columns(spark: SparkSession, target_root: str, tables=AUDIT_SOURCE_TABLES) -> DataFrame:
+    """One row per column of each target table: position, type, rows and NULL values."""
+    frames = []
+    for name in tables:
+        table = publish.read_published(spark, f"{target_root}/{name}")
+        fields = [
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count_if(F.col(f"`{f.name}`").isNull()).alias("n_nulls"),
+            )
+            for i, f in enumerate(table.schema.fields, start=1)
+        ]
+        counted = table.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*fields).alias("fields"))
+        frames.append(counted.select(F.lit(name).alias("table_name"), "n_rows", F.inline("fields")))
+    return union_all(frames).select("table_name", "position", "column_name", "data_type", "n_rows", "n_nulls")
+
+
 def results_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
     return spark.createDataFrame([(r.table_name, r.n_rows, r.status) for r in results], REPORT_SCHEMA)
 

@@ -235,6 +235,10 @@ def _transitions(t: SourceTables) -> DataFrame:
     return status.status_transitions(t.wal_state_log, t.wal_state)
 
 
+def _intervals(t: SourceTables) -> DataFrame:
+    return status.status_intervals(t.wal_state_log, t.wal_state)
+
+
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per real status change of an audit, with the previous status."""
     return _transitions(SourceTables(spark, source_dir))
@@ -252,7 +256,7 @@ WHERE r.prev IS NULL OR r.prev <> r.wal_state_id
 
 def status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole days each audit spent in each status (NULL for the current one)."""
-    return status.status_durations(_transitions(SourceTables(spark, source_dir)))
+    return status.status_durations(_intervals(SourceTables(spark, source_dir)))
 
 
 STATUS_DURATIONS_SQL = f"""
@@ -266,7 +270,7 @@ FROM t
 
 def status_aggregation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed-duration statistics per status and calendar month."""
-    return status.status_aggregation(status.status_durations(_transitions(SourceTables(spark, source_dir))))
+    return status.status_aggregation(status.status_durations(_intervals(SourceTables(spark, source_dir))))
 
 
 STATUS_AGGREGATION_SQL = f"""

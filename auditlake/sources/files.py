@@ -44,6 +44,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def delete(spark: SparkSession, path: str) -> bool:
+    """Delete a file or a folder with all it holds; False if there was none."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.delete(hpath, True))
+
+
 def write_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a small file with the given content."""
     fs, hpath = _fs_and_path(spark, path)

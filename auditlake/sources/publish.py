@@ -4,12 +4,13 @@ A published table is a folder of versions.  Each refresh writes a complete new v
 into a folder of its own; Spark's job commit marks the version complete (``_SUCCESS``)
 only after every task committed.  Readers always take the newest complete version, so
 they see the old rows or the new rows, never a mix and never an empty table, and a
-failed or stopped write leaves the previous version in place.  Nothing is overwritten
-or deleted; retention of old versions is left to the storage lifecycle policy.
+failed or stopped write leaves the previous version in place.  Nothing is overwritten.
+A job may remove versions that its own process wrote and has since replaced; all others are
+left to the storage lifecycle policy.
 
-Version folders are named ``v-<run key>-<attempt>``.  The run key orders versions; a job
-that reruns under the same run key (after a stop) can ask whether that run already
-published a table and skip it.
+Version folders are named ``v-<time>-<run key>-<attempt>``.  Versions are ordered by the time
+they were written.  The run key only says which run wrote one: a job that reruns under the
+same key (after a stop) can ask whether that run already published a table and skip it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 from auditlake.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
-_VERSION_RE = re.compile(r"^v-(?P<run>[0-9A-Za-z_.]+)-(?P<attempt>[0-9a-f]{12})$")
+_VERSION_RE = re.compile(r"^v-((?P<time>[0-9]{8}T[0-9]{12})-)?(?P<run>[0-9A-Za-z_.]+)-(?P<attempt>[0-9a-f]{12})$")
+
+# Names of the version folders that this process wrote; each holds a random part.
+_written_here: set[str] = set()
 
 
 def new_run_key() -> str:
@@ -46,6 +50,8 @@ class Published:
 @dataclass(frozen=True)
 class _Version:
     path: str
+    name: str
+    time: str
     run_key: str
     attempt: str
 
@@ -55,8 +61,8 @@ def _complete_versions(spark: SparkSession, table_root: str) -> list[_Version]:
     for entry in files.list_dir(spark, table_root):
         m = _VERSION_RE.match(entry.name)
         if entry.is_dir and m and files.exists(spark, f"{entry.path}/{COMPLETE_MARKER}"):
-            out.append(_Version(entry.path, m.group("run"), m.group("attempt")))
-    return sorted(out, key=lambda v: (v.run_key, v.attempt))
+            out.append(_Version(entry.path, entry.name, m.group("time") or "", m.group("run"), m.group("attempt")))
+    return sorted(out, key=lambda v: (v.time, v.run_key, v.attempt))
 
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
@@ -64,6 +70,12 @@ def latest_version(spark: SparkSession, table_root: str) -> str | None:
     return versions[-1].path if versions else None
 
 
+def latest_run_key(spark: SparkSession, table_root: str) -> str | None:
+    """Run key of the version that readers see."""
+    versions = _complete_versions(spark, table_root)
+    return versions[-1].run_key if versions else None
+
+
 def published_run_keys(spark: SparkSession, table_root: str) -> set[str]:
     return {v.run_key for v in _complete_versions(spark, table_root)}
 
@@ -95,7 +107,9 @@ def publish(df: DataFrame, table_root: str, run_key: str | None = None) -> Publi
     run_key = run_key or new_run_key()
     if not re.fullmatch(r"[0-9A-Za-z_.]+", run_key):
         raise ValueError(f"run key {run_key!r} must be letters, digits, '_' or '.'")
-    path = f"{table_root.rstrip('/')}/v-{run_key}-{uuid.uuid4().hex[:12]}"
+    name = f"v-{new_run_key()}-{run_key}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_root.rstrip('/')}/{name}"
+    _written_here.add(name)
     observation = Observation(f"publish_{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     observed.write.mode("errorifexists").parquet(path)
@@ -103,6 +117,23 @@ def publish(df: DataFrame, table_root: str, run_key: str | None = None) -> Publi
     return Published(table_root, path, run_key, None if n_rows is None else int(n_rows))
 
 
+def remove_superseded(spark: SparkSession, table_root: str) -> int:
+    """Delete the versions this process wrote that a newer complete one has replaced.
+
+    Versions of other processes stay.  Don't call it while jobs still read the old rows.
+    """
+    old = [v for v in _complete_versions(spark, table_root)[:-1] if v.name in _written_here]
+    for version in old:
+        files.delete(spark, version.path)
+    return len(old)
+
+
+def remove_published(spark: SparkSession, result: Published) -> None:
+    """Delete a version that this process wrote, once nobody needs it any more."""
+    if result.version_path.rsplit("/", 1)[-1] in _written_here:
+        files.delete(spark, result.version_path)
+
+
 def publish_and_read(df: DataFrame, table_root: str, run_key: str | None = None) -> DataFrame:
     result = publish(df, table_root, run_key)
     return df.sparkSession.read.parquet(result.version_path)
@@ -146,11 +177,11 @@ def append_part(df: DataFrame, table_root: str, part_key: str) -> int | None:
     return int(observation.get.get("n_rows") or 0)
 
 
-def read_parts(spark: SparkSession, table_root: str, schema, after_key: str | None = None) -> DataFrame:
-    """Complete parts of an append-only table (empty with ``schema`` if none), only
-    those with a key greater than ``after_key`` when given."""
+def read_parts(spark: SparkSession, table_root: str, schema, without=frozenset()) -> DataFrame:
+    """Complete parts of an append-only table (empty with ``schema`` if none), but for
+    those whose key is in ``without``."""
     parts = _complete_parts(spark, table_root)
-    paths = sorted(p for k, p in parts.items() if after_key is None or k > after_key)
+    paths = sorted(p for k, p in parts.items() if k not in without)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

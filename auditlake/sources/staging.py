@@ -31,9 +31,11 @@ def stage_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Stage ``df`` as Parquet under ``folder``, replacing the staged copy for readers.
 
     Each staging run writes a complete new version; readers of the folder (through
-    ``read_staged``) see only the newest complete one.
+    ``read_staged``) see only the newest complete one.  An earlier copy of the same process
+    is deleted once the new one is complete, so frames still reading it have to be done.
     """
     result = publish.publish(df, folder)
+    publish.remove_superseded(df.sparkSession, folder)
     return df.sparkSession.read.parquet(result.version_path)
 
 
@@ -51,6 +53,22 @@ def matching_files(spark: SparkSession, folder: str, name_pattern: str) -> list[
     )
 
 
+def staged_rows(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """Rows of all staged copies in ``folder`` whose whole name matches ``name_pattern``.
+
+    A copy is a Parquet file, or a folder written by ``stage_parquet``, of which the newest
+    complete version counts.  Columns keep their staged names and types.  Raises
+    ``FileNotFoundError`` when nothing matches.
+    """
+    rx = re.compile(name_pattern)
+    folders = [e.path for e in files.list_dir(spark, folder) if e.is_dir and rx.fullmatch(e.name)]
+    versions = [publish.latest_version(spark, path) for path in sorted(folders)]
+    paths = [path for path in versions if path] + matching_files(spark, folder, name_pattern)
+    if not paths:
+        raise FileNotFoundError(f"nothing staged in {folder} matches {name_pattern}")
+    return spark.read.parquet(*paths)
+
+
 def load_parquet_by_name(spark: SparkSession, folder: str, name_pattern: str, target: T.StructType) -> DataFrame:
     """Rows of the Parquet files whose name matches ``name_pattern``, in the shape of ``target``.
 

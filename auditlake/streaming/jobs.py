@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.dates import parse_date_text
 from auditlake.operators.tasks import DEFAULT_AS_OF, MONITORED_TASKS, expected_names
-from auditlake.sources import feeds, publish
+from auditlake.sources import feeds, files, publish
 
 
-def _batch_key(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Key of one micro-batch of one stream.
+
+    Batches of a stream with a new checkpoint count from 0 again, so their number alone would
+    make them look like batches that an earlier stream has already written.
+    """
+    stream = json.loads(files.read_text_file(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{stream.replace('-', '')}.{batch_id:012d}"
 
 
-def _publish_batch(table_root: str):
+def _publish_batch(table_root: str, checkpoint: str):
     """foreachBatch writer publishing each micro-batch's full result as a version."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        if _batch_key(batch_id) in publish.published_run_keys(spark, table_root):
-            return
-        publish.publish(df, table_root, _batch_key(batch_id))
+        key = _batch_key(spark, checkpoint, batch_id)
+        if key not in publish.published_run_keys(spark, table_root):
+            publish.publish(df, table_root, key)
 
     return write
 
 
-def _start(df: DataFrame, writer, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def _start(
+    df: DataFrame, writer, checkpoint: str, mode: str, available_now: bool, every: str = "1 minute"
+) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
     return w.start()
 
 
@@ -64,7 +73,7 @@ def current_status_stream(
     )
 
     def append_changes(changed: DataFrame, batch_id: int) -> None:
-        publish.append_part(changed, f"{table_root}/parts", _batch_key(batch_id))
+        publish.append_part(changed, f"{table_root}/parts", _batch_key(changed.sparkSession, checkpoint, batch_id))
 
     return _start(latest, append_changes, checkpoint, "update", available_now)
 
@@ -73,13 +82,14 @@ CURRENT_STATUS_SCHEMA = "auditing_id bigint, wal_state_id int, change_date date,
 
 
 def _current_status_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    base_root = f"{table_root}/base"
-    frames, after = [], None
+    base_root, parts_root = f"{table_root}/base", f"{table_root}/parts"
+    frames, merged_parts = [], set()
     if publish.is_published(spark, base_root):
-        latest = publish.latest_version(spark, base_root)
-        after = latest.rsplit("/", 1)[-1].split("-")[1]
-        frames.append(spark.read.schema(CURRENT_STATUS_SCHEMA).parquet(latest))
-    frames.append(publish.read_parts(spark, f"{table_root}/parts", CURRENT_STATUS_SCHEMA, after_key=after))
+        newest = dict(key.split(".") for key in publish.latest_run_key(spark, base_root).split("_"))
+        keys = [key.split(".") for key in publish.part_keys(spark, parts_root)]
+        merged_parts = {f"{stream}.{batch}" for stream, batch in keys if batch <= newest.get(stream, "")}
+        frames.append(publish.read_published(spark, base_root))
+    frames.append(publish.read_parts(spark, parts_root, CURRENT_STATUS_SCHEMA, without=merged_parts))
     rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     merged = rows.groupBy("auditing_id").agg(
         F.max_by(F.struct("wal_state_id", "change_date", "id"), F.struct("change_date", "id")).alias("l")
@@ -98,10 +108,14 @@ def read_current_status(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def compact_current_status(spark: SparkSession, table_root: str) -> None:
-    """Publish the merged current status as a base; later reads skip the parts it holds."""
-    keys = publish.part_keys(spark, f"{table_root}/parts")
-    if keys:
-        publish.publish(_current_status_rows(spark, table_root), f"{table_root}/base", max(keys))
+    """Publish the merged current status as a base; later reads skip the parts it holds.
+
+    The base's run key names the last batch of every stream that it holds.
+    """
+    newest = dict(key.split(".") for key in sorted(publish.part_keys(spark, f"{table_root}/parts")))
+    if newest:
+        held = "_".join(f"{stream}.{batch}" for stream, batch in newest.items())
+        publish.publish(_current_status_rows(spark, table_root), f"{table_root}/base", held)
 
 
 # ---------------------------------------------------------------- task freshness
@@ -118,7 +132,7 @@ def task_freshness_stream(
         .groupBy("name")
         .agg(F.max("query_start_time").alias("last_start"))
     )
-    return _start(latest, _publish_batch(table_root), checkpoint, "complete", available_now)
+    return _start(latest, _publish_batch(table_root, checkpoint), checkpoint, "complete", available_now)
 
 
 def freshness_from_latest(
@@ -152,7 +166,7 @@ def findings_by_day_stream(
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("n_findings"))
     )
-    return _start(counts, _publish_batch(table_root), checkpoint, "complete", available_now)
+    return _start(counts, _publish_batch(table_root, checkpoint), checkpoint, "complete", available_now)
 
 
 # ---------------------------------------------------------------- control feed files
@@ -160,7 +174,7 @@ def findings_by_day_stream(
 
 def feed_file_stream(
     spark: SparkSession, folder: str, records_root: str, quarantine_root: str, checkpoint: str,
-    name_pattern: str = feeds.CONTROL_FEED_PATTERN, available_now: bool = True,
+    name_pattern: str = feeds.CONTROL_FEED_PATTERN, available_now: bool = True, every: str = "1 minute",
 ) -> StreamingQuery:
     """Ingest feed files as they land: each file once (the file source remembers what it
     read), records parsed by position, wrong field counts quarantined; each micro-batch
@@ -176,10 +190,11 @@ def feed_file_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = feeds.split_records(batch)
-        publish.append_part(load.quarantine, quarantine_root, _batch_key(batch_id))
-        publish.append_part(load.records, records_root, _batch_key(batch_id))
+        key = _batch_key(spark, checkpoint, batch_id)
+        publish.append_part(load.quarantine, quarantine_root, key)
+        publish.append_part(load.records, records_root, key)
 
-    return _start(parsed, write, checkpoint, "append", available_now)
+    return _start(parsed, write, checkpoint, "append", available_now, every)
 
 
 FEED_RECORD_SCHEMA = ", ".join(f"{c} string" for c in feeds.CONTROL_FEED_COLUMNS)

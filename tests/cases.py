@@ -7,6 +7,7 @@ from auditlake.plans import cleaning as cl
 from auditlake.plans import accounts as ac
 from auditlake.plans import dashboards as db
 from auditlake.plans import schemas as sc
+from auditlake.plans import trends as tr
 
 STATIC = {
     "audit_division_bridge": (dim.audit_division_bridge, dim.AUDIT_DIVISION_BRIDGE_SQL),
@@ -56,6 +57,9 @@ STATIC = {
     "status_transition_matrix": (rp.status_transition_matrix, rp.STATUS_TRANSITION_MATRIX_SQL),
     "reopened_audits": (rp.reopened_audits, rp.REOPENED_AUDITS_SQL),
     "open_finding_aging": (rp.open_finding_aging, rp.OPEN_FINDING_AGING_SQL),
+    "audit_status_by_month_end": (tr.audit_status_by_month_end, tr.AUDIT_STATUS_BY_MONTH_END_SQL),
+    "finding_backlog_by_month": (tr.finding_backlog_by_month, tr.FINDING_BACKLOG_BY_MONTH_SQL),
+    "empty_report_windows": (tr.empty_report_windows, tr.EMPTY_REPORT_WINDOWS_SQL),
     "audit_status_timing_input": (rp.audit_status_timing_input, rp.AUDIT_STATUS_TIMING_INPUT_SQL),
     "planning_unit_coverage_by_division": (
         rp.planning_unit_coverage_by_division, rp.PLANNING_UNIT_COVERAGE_BY_DIVISION_SQL,

@@ -15,7 +15,7 @@ from auditlake.operators.access import default_grants, security_map
 from auditlake.operators.conform import conform_to_target
 from auditlake.operators.levels import CycleError, ancestor_closure
 from auditlake.operators.patch import keyed_patch
-from auditlake.operators.sequence import with_neighbors
+from auditlake.operators.intervals import state_changes
 from auditlake.sources import feeds, publish
 
 
@@ -155,14 +155,27 @@ def test_append_parts_skip_existing_keys(spark, tmp_path):
     assert publish.read_parts(spark, root, "id long").count() == 2
 
 
-def test_neighbors_split_hot_key_like_a_window(spark):
-    hot = [(1, i % 97, i) for i in range(3000)]
-    cold = [(k, 0, 10_000 + k) for k in range(2, 40)] + [(None, 1, 20_000), (None, 2, 20_001)]
-    df = spark.createDataFrame(hot + cold, "k long, d int, id long")
-    got = with_neighbors(df, ["k"], ["d", "id"], prev_cols={"p": "id"}, next_cols={"n": "id"})
-    w = Window.partitionBy("k").orderBy("d", "id")
-    want = df.select("*", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"))
-    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+def changes_by_window(df, key, state, order):
+    """What ``state_changes`` returns, from plain windows over whole keys."""
+    w = Window.partitionBy(key).orderBy(*order)
+    kept = df.withColumn("previous", F.lag(state).over(w)).where("previous is null or previous != " + state)
+    return kept.withColumn("next", F.lead(F.struct(*order)).over(w))
+
+
+def test_state_changes_split_hot_key_like_a_window(spark):
+    hot = [(1, i % 97, i, i // 7 % 3) for i in range(3000)]
+    cold = [(k, 0, 10_000 + k, 1) for k in range(2, 40)] + [(None, 1, 20_000, 5), (None, 2, 20_001, 5), (None, 30, 20_002, 6)]
+    df = spark.createDataFrame(hot + cold, "k long, d int, id long, s int")
+    got = state_changes(df, "k", "s", ["d", "id"], F.floor(F.col("d") / 10))
+    assert sorted(got.collect(), key=repr) == sorted(changes_by_window(df, "k", "s", ["d", "id"]).collect(), key=repr)
+
+
+def test_state_changes_deal_a_hot_key_out_by_slices(spark):
+    df = spark.range(5000).selectExpr("1L as k", "cast(id as int) as d", "id", "id % 2 as s")
+    got = state_changes(df, "k", "s", ["d", "id"], F.floor(F.col("d") / 100))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_group" in plan or "BroadcastHashJoin" in plan
+    assert "hashpartitioning(k" not in plan.split("ObjectHashAggregate")[0]
 
 
 def test_status_transitions_rules(spark):
@@ -184,7 +197,7 @@ def test_status_transitions_rules(spark):
         (6, 7, "Planned", "Closed", d(2024, 1, 9)),
         (8, 8, None, None, d(2024, 2, 1)),
     ]
-    durations = {r["id"]: r["days_in_status"] for r in status.status_durations(status.status_transitions(log, states)).collect()}
+    durations = {r["id"]: r["days_in_status"] for r in status.status_durations(status.status_intervals(log, states)).collect()}
     assert durations == {1: 2, 5: 6, 4: 0, 6: None, 8: None}
 
 
@@ -194,6 +207,15 @@ def test_closure_fails_on_cycle(spark):
         ancestor_closure(nodes)
 
 
+@pytest.mark.slow
+def test_closure_of_a_long_chain_takes_few_rounds(spark):
+    nodes = spark.range(2000).selectExpr("id", "case when id > 0 then id - 1 end as parent_id")
+    got = ancestor_closure(nodes)
+    assert tuple(got.selectExpr("count(*)", "count(distinct ancestor_id, node_id)", "sum(node_id - ancestor_id - distance)").first()) == (
+        2001000, 2001000, 0,
+    )
+
+
 def test_closure_stops_at_missing_parent(spark):
     nodes = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 99)], "id long, parent_id long")
     got = sorted(tuple(r) for r in ancestor_closure(nodes).collect())
@@ -283,15 +305,13 @@ def test_register_view_reads_latest_version(spark, tmp_path):
     assert sorted(r[0] for r in spark.sql("SELECT k FROM published_k").collect()) == [2, 3]
 
 
-def test_neighbors_over_shuffled_input_agree_with_window(spark):
+def test_state_changes_over_shuffled_input_agree_with_window(spark):
     base = spark.range(0, 20000).select(
         (F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50)).alias("k"),
         (F.col("id") % 997).cast("int").alias("d"),
         F.col("id"),
-        F.concat(F.lit("v"), F.col("id").cast("string")).alias("payload"),
+        (F.col("id") % 5).alias("s"),
     )
     shuffled = base.repartition(13).where(F.col("id") % 7 != 5)
-    got = with_neighbors(shuffled, ["k"], ["d", "id"], next_cols={"next_d": "d"})
-    w = Window.partitionBy("k").orderBy("d", "id")
-    want = shuffled.select("*", F.lead("d").over(w).alias("next_d"))
-    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    got = state_changes(shuffled, "k", "s", ["d", "id"], F.floor(F.col("d") / 50))
+    assert sorted(got.collect(), key=repr) == sorted(changes_by_window(shuffled, "k", "s", ["d", "id"]).collect(), key=repr)
