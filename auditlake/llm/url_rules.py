@@ -94,8 +94,12 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, defau
     spark.sparkContext.addFile(shared)
     name = os.path.basename(shared)
     lengths = sorted({len(path) for _, _, path in rules})
+    longest = max((len(host) for _, host, _ in rules), default=0)
 
     def candidates(host: str, path: str) -> Iterator[str]:
+        # Parents of a host that are longer than any rule's can't be one.
+        if len(host) > longest:
+            host = host[len(host) - longest - 1 :].partition(".")[2]
         while host:
             yield from (host + path[:n] for n in lengths if n <= len(path))
             host = host.partition(".")[2]
