@@ -106,9 +106,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, s
     listed = materialize(listed, "questions")
     known = listed.select("hash").distinct()
     known = F.broadcast(known) if listed.count() <= SMALL else known
+    # Questions shorter than a window are looked up by windows of their own length.
+    short = [row.n for row in listed.where(F.col("n") < size).select("n").distinct().collect()]
 
-    texts = docs.select("doc_id", marked_words(F.col("text")).alias("words"))
-    seen = texts.select("doc_id", F.explode(windows(template(F.col("words")), size)).alias("w"))
+    docs = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", template(marked_words(F.col("text"))).alias("words"))
+    places = F.flatten(F.array(*[windows(F.col("words"), length) for length in (size, *short)])) if short else windows(F.col("words"), size)
+    seen = texts.select("doc_id", F.explode(places).alias("w"))
     seen = seen.select("doc_id", "w.hash", F.col("w.at").alias("at")).join(known, "hash", "left_semi")
     placed = seen.join(listed, "hash").groupBy("doc_id", "item_id", "form", "n", (F.col("at") - F.col("q_at")).alias("offset"))
     matched = placed.agg(F.count_distinct("q_at").alias("matched"))

@@ -172,6 +172,15 @@ def test_questions_leak_also_with_other_slot_values(spark, empty):
     assert benchmark_leaks.benchmark_leaks(empty, items).count() == 0
 
 
+def test_short_questions_leak_in_longer_texts_with_any_columns(spark):
+    filler = "some words before it and after it"
+    texts = [f"{filler}: Who wrote Hamlet? {filler}", "Who wrote Hamlet?", f"{filler} who wrote that {filler}", "Who wrote", None]
+    docs = spark.createDataFrame([(i, t, 0.5, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, share double, item_id long, form string")
+    items = spark.createDataFrame([(7, "Who wrote Hamlet?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(docs, items).collect()} == {(0, 7), (1, 7)}
+    assert benchmark_leaks.drop_leaks(docs, items).columns == docs.columns
+
+
 def test_questions_leak_with_values_of_other_lengths(spark):
     question = (
         "Boston sells 1,250 pens at 3.50 dollars and 75 books. Anna rides from Boston to Rome. "
@@ -333,6 +342,12 @@ def test_the_longest_rule_judges(spark):
     assert {r.verdict for r in url_rules.judge(table, rules=(), default="block").collect()} == {"block"}
 
 
+def test_very_long_hosts_are_judged_by_their_end(spark):
+    hosts = {"a." * 300_000 + "example.net": "allow", "x" * 600_000 + ".net": "block", "y" * 600_000: "allow", "example.net": "allow"}
+    table = spark.createDataFrame([(i, f"http://{host}/en/") for i, host in enumerate(hosts)], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge(table, default="allow").collect()} == dict(enumerate(hosts.values()))
+
+
 def test_colliding_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda text: 5)
     (tmp_path / "index").write_bytes(url_rules.pack_rules(url_rules.RULES))
