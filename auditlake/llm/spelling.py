@@ -32,7 +32,7 @@ CELL = 10_000
 SAMPLE_PER_CELL = 32
 #: Letter counts of a word; letters that share one can only bring words closer.
 COUNTS = 32
-LEAF = 64
+LEAF = 32
 #: Bytes of letters compared at a time.
 COMPARED = 1 << 24
 
@@ -134,31 +134,29 @@ def near_pairs(words: list[str], home: np.ndarray) -> Iterator[tuple[np.ndarray,
     """
     lengths = np.array([len(word) for word in words])
     by_length = {int(length): np.flatnonzero(lengths == length) for length in np.unique(lengths)}
-
-    def table(rows: np.ndarray, length: int) -> np.ndarray:
-        return letter_codes("".join(words[i] for i in rows)).reshape(-1, length)
-
+    letters = {length: letter_codes("".join(words[i] for i in rows)).reshape(-1, length) for length, rows in by_length.items()}
     for length, rows in by_length.items():
-        points = rows[home[rows]]
+        points = np.flatnonzero(home[rows])
         if not len(points):
             continue
-        counts = letter_counts([words[i] for i in points])
-        tree = build_tree(counts, LEAF)
-        for others, fewer in ((rows, 1), (by_length.get(length - 1, rows[:0]), 0)):
-            if not len(others) or length - (fewer == 0) < 1:
+        counts = letter_counts([words[i] for i in rows[points]])
+        tree, few = build_tree(counts, LEAF), np.minimum(counts, 127).astype(np.int8)
+        for other, fewer in ((length, 1), (length - 1, 0)):
+            if other not in by_length:
                 continue
+            others = by_length[other]
             asked = letter_counts([words[i] for i in others])
+            asked_few = np.minimum(asked, 127).astype(np.int8)
             for leaf, found in reached(tree, asked, fewer):
                 for at in range(0, len(found), 1024):
-                    change = counts[leaf.rows][None] - asked[found[at : at + 1024]][:, None]
-                    close = (np.maximum(change, 0).sum(2) <= 1) & (np.maximum(-change, 0).sum(2) <= fewer)
-                    i, j = np.nonzero(close)
-                    left, right = others[found[at + i]], points[leaf.rows[j]]
+                    more = np.maximum(few[leaf.rows][None] - asked_few[found[at : at + 1024]][:, None], 0)
+                    i, j = np.nonzero(more.sum(2, dtype=np.int16) <= 1)
+                    left, right = found[at + i], points[leaf.rows[j]]
                     step = max(1, COMPARED // length)
                     for k in range(0, len(left), step):
                         a, b = left[k : k + step], right[k : k + step]
-                        same = one_edit(table(a, length - (fewer == 0)), table(b, length))
-                        yield a[same], b[same]
+                        same = one_edit(letters[other][a], letters[length][b])
+                        yield others[a[same]], rows[b[same]]
 
 
 def nearest_in_cell(cell: pa.Table) -> pa.Table:
