@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.dates import parse_date_text
@@ -309,3 +309,39 @@ def planning_unit_coverage(
         .agg(F.count(F.lit(1)).alias("n_units"), F.count_if(F.col("covered").isNotNull()).alias("n_covered"))
         .withColumn("coverage", F.col("n_covered") / F.col("n_units"))
     )
+
+
+def overbooked_periods(auditing: DataFrame, max_parallel: int = 1) -> DataFrame:
+    """Unbroken periods in which a lead auditor is planned on more than ``max_parallel`` audits.
+
+    An audit occupies its lead auditor from its planned start to its planned end, both days
+    included.  Starts and ends are added up per day and followed in order, so no audit is
+    repeated for its days and an auditor has at most one row per day.
+    """
+    planned = auditing.select(
+        F.col("leading_auditor_id").alias("auditor_id"),
+        parse_date_text("planned_start_date").alias("start"),
+        parse_date_text("planned_end_date").alias("end"),
+    ).where(F.col("auditor_id").isNotNull() & (F.col("start") <= F.col("end")))
+
+    def event(day: F.Column, change: int, started: int) -> F.Column:
+        return F.struct(day.alias("day"), F.lit(change).alias("change"), F.lit(started).alias("started"))
+
+    events = planned.select("auditor_id", F.inline(F.array(event(F.col("start"), 1, 1), event(F.date_add("end", 1), -1, 0))))
+    in_order = Window.partitionBy("auditor_id").orderBy("day")
+    days = (
+        events.groupBy("auditor_id", "day")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+        .withColumns({"active": F.sum("change").over(in_order), "until": F.lead("day").over(in_order)})
+        .withColumn("over", F.col("active") > max_parallel)
+        .withColumn("opens", (F.col("over") & ~F.lag("over", 1, False).over(in_order)).cast("int"))
+        .withColumn("period", F.sum("opens").over(in_order))
+    )
+    # Audits in a period: those of its first day, and all that start later in it.
+    later = F.sum("started") - F.min_by("started", "day")
+    return days.where("over").groupBy("auditor_id", "period").agg(
+        F.min("day").alias("from_date"),
+        F.date_sub(F.max("until"), 1).alias("to_date"),
+        F.max("active").alias("peak_audits"),
+        (F.min_by("active", "day") + later).alias("n_audits"),
+    ).drop("period")

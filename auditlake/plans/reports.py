@@ -466,3 +466,40 @@ LEFT JOIN wal_state ws ON ws.name = t.to_status
 LEFT JOIN si ON si.auditing_id = t.auditing_id
 LEFT JOIN loc u ON u.auditing_id = t.auditing_id
 """
+
+
+def visible_findings_by_user(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open and overdue findings in the part of the organisation that each user may see."""
+    t = SourceTables(spark, source_dir)
+    closure = hierarchy.entity_tree(t.audit_universe)
+    return access.visible_findings(access.default_grants(t.wal_user), closure, t.audit_universe, t.contains_pu, t.issue, as_of)
+
+
+VISIBLE_FINDINGS_BY_USER_SQL = f"""
+WITH s AS ({SECURITY_MAP_SQL}),
+v AS (SELECT DISTINCT s.user_id, c.auditing_id FROM s JOIN contains_pu c ON c.planning_unit_id = s.node_id),
+o AS (SELECT auditing_id, count(*) AS n, count(*) FILTER (WHERE {date_text('due_date')} < DATE '2024-12-31') AS late
+      FROM issue WHERE {_open()} GROUP BY auditing_id)
+SELECT u.user_id, CAST(coalesce(sum(o.n), 0) AS BIGINT) AS n_open, CAST(coalesce(sum(o.late), 0) AS BIGINT) AS n_overdue
+FROM (SELECT DISTINCT user_id FROM s) u LEFT JOIN v ON v.user_id = u.user_id LEFT JOIN o ON o.auditing_id = v.auditing_id
+GROUP BY u.user_id
+"""
+
+# ---------------------------------------------------------------- planning
+
+
+def overbooked_auditor_periods(spark: SparkSession, source_dir: str, max_parallel: int = 1) -> DataFrame:
+    """Periods in which a lead auditor is planned on more audits at once than allowed."""
+    return findings.overbooked_periods(SourceTables(spark, source_dir).auditing, max_parallel)
+
+
+OVERBOOKED_AUDITOR_PERIODS_SQL = f"""
+WITH a AS (SELECT id, leading_auditor_id AS auditor_id, {date_text('planned_start_date')} AS s, {date_text('planned_end_date')} AS e
+           FROM auditing WHERE leading_auditor_id IS NOT NULL),
+d AS (SELECT auditor_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM a WHERE s <= e),
+o AS (SELECT auditor_id, day, count(*) AS n FROM d GROUP BY 1, 2 HAVING count(*) > 1),
+g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY auditor_id ORDER BY day) AS INTEGER) AS run FROM o),
+r AS (SELECT auditor_id, min(day) AS from_date, max(day) AS to_date, max(n) AS peak_audits FROM g GROUP BY auditor_id, run)
+SELECT r.*, (SELECT count(*) FROM a WHERE a.auditor_id = r.auditor_id AND a.s <= a.e AND a.s <= r.to_date AND a.e >= r.from_date) AS n_audits
+FROM r
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.sources.staging import matching_files
+from auditlake.sources.workspace import materialize
 
 # Fields of the control register, in feed order.
 CONTROL_FEED_COLUMNS = (
@@ -105,8 +106,11 @@ def split_records(parsed: DataFrame, columns=CONTROL_FEED_COLUMNS) -> FeedLoad:
 def load_csv_feed(
     spark: SparkSession, folder: str, name_pattern: str = CONTROL_FEED_PATTERN, columns=CONTROL_FEED_COLUMNS
 ) -> FeedLoad:
-    """Load the feed files of ``folder`` whose whole name matches ``name_pattern``."""
+    """Load the feed files of ``folder`` whose whole name matches ``name_pattern``.
+
+    Files are parsed once; good and quarantined records both come from the written result.
+    """
     paths = matching_files(spark, folder, name_pattern)
     if not paths:
         raise FileNotFoundError(f"no file in {folder} matches {name_pattern}")
-    return split_records(parse_feed_files(spark, paths), columns)
+    return split_records(materialize(parse_feed_files(spark, paths), "feed_records"), columns)

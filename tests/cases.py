@@ -60,6 +60,8 @@ STATIC = {
     "audit_status_by_month_end": (tr.audit_status_by_month_end, tr.AUDIT_STATUS_BY_MONTH_END_SQL),
     "finding_backlog_by_month": (tr.finding_backlog_by_month, tr.FINDING_BACKLOG_BY_MONTH_SQL),
     "empty_report_windows": (tr.empty_report_windows, tr.EMPTY_REPORT_WINDOWS_SQL),
+    "visible_findings_by_user": (rp.visible_findings_by_user, rp.VISIBLE_FINDINGS_BY_USER_SQL),
+    "overbooked_auditor_periods": (rp.overbooked_auditor_periods, rp.OVERBOOKED_AUDITOR_PERIODS_SQL),
     "audit_status_timing_input": (rp.audit_status_timing_input, rp.AUDIT_STATUS_TIMING_INPUT_SQL),
     "planning_unit_coverage_by_division": (
         rp.planning_unit_coverage_by_division, rp.PLANNING_UNIT_COVERAGE_BY_DIVISION_SQL,

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from auditlake.operators import findings, snapshots, tasks, trends
+from auditlake.operators import access, findings, snapshots, tasks, trends
 
 D = dt.date
 BRIDGE = "auditing_id long, cc_sort_order string, division string"
@@ -92,3 +92,29 @@ def test_change_report_tells_null_from_empty(spark):
         (2, "changed", "b", "x ", "x"), (3, "deleted", None, None, None), (5, "inserted", None, None, None),
     }
     assert snapshots.change_report(old, old.repartition(3)).count() == 0
+
+
+def test_overbooked_periods_touch_nothing(spark):
+    rows = [
+        (1, "2024/01/01", "2024-01-10"), (1, "2024-01-05", "2024-01-06"), (1, "2024-01-07", "2024-01-08"),  # one period of two audits
+        (1, "2024-01-10", "2024-01-12"), (1, "2024-01-12", "2024-01-12"),
+        (2, "2024-01-01", "2024-01-02"), (2, "2024-01-03", "2024-01-04"),  # one after the other
+        (2, "2024-02-02", "2024-02-01"), (2, None, "2024-01-02"), (None, "2024-01-01", "2024-01-02"),
+    ]
+    auditing = spark.createDataFrame(rows, "leading_auditor_id long, planned_start_date string, planned_end_date string")
+    assert {tuple(r) for r in findings.overbooked_periods(auditing).collect()} == {
+        (1, D(2024, 1, 5), D(2024, 1, 8), 2, 3), (1, D(2024, 1, 10), D(2024, 1, 10), 2, 2), (1, D(2024, 1, 12), D(2024, 1, 12), 2, 2),
+    }
+    assert findings.overbooked_periods(auditing, 2).count() == 0
+
+
+def test_users_see_findings_below_their_grants_once(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    closure = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (1, 2)], "ancestor_id long, node_id long")
+    grants = [(10, 1, False), (10, 2, False), (11, 3, False), (12, 99, False), (13, 99, True), (14, 2, False)]
+    links = spark.createDataFrame([(7, 1), (7, 2), (7, 2), (8, 3), (9, 99)], "auditing_id long, planning_unit_id long")
+    issue = spark.createDataFrame(
+        [(7, 1, "2024/01/01"), (7, 1, None), (8, 0, None), (9, 1, None), (None, 1, None)], "auditing_id long, is_open short, due_date string"
+    )
+    got = access.visible_findings(spark.createDataFrame(grants, "user_id long, granted_node long, is_global boolean"), closure, nodes, links, issue)
+    assert {tuple(r) for r in got.collect()} == {(10, 2, 1), (11, 0, 0), (13, 2, 1), (14, 2, 1)}
