@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.operators import masking
+from auditlake.operators.checks import union_all
 from auditlake.plans.reload import patch_status_log
 from auditlake.sources import feeds, jdbc, publish, staging
 from auditlake.sources.tables import SourceTables
@@ -48,6 +51,26 @@ def publish_full_refresh(df: DataFrame, target_root: str) -> DataFrame:
     return publish.publish_and_read(df, target_root)
 
 
+MASKED_TABLES = ("auditor", "wal_user", "account_snapshot", "issue")
+
+
+def publish_masked_copy(spark: SparkSession, source_dir: str, secret: str, target_root: str | None = None) -> DataFrame:
+    """Publish the tables about people and findings without personal data.
+
+    Returns one row per row of the copies: table_name, id (NULL for accounts) and person, the
+    pseudonym of the row's email.  The secret is written nowhere.
+    """
+    root = target_root or f"{warehouse_root(spark)}/masked"
+    t = SourceTables(spark, source_dir)
+    people = []
+    for name in MASKED_TABLES:
+        copy = publish.publish_and_read(masking.mask(t[name], secret), f"{root}/{name}")
+        row_id = F.col("id") if "id" in copy.columns else F.lit(None)
+        email = next(c for c in copy.columns if c.lower() in masking.EMAIL_COLUMNS)
+        people.append(copy.select(F.lit(name).alias("table_name"), row_id.cast("bigint").alias("id"), F.col(email).alias("person")))
+    return union_all(people)
+
+
 def load_staged_parquet(spark: SparkSession, folder: str, name_pattern: str, target: T.StructType, target_root: str) -> DataFrame:
     """Load the staged files matching ``name_pattern`` and replace the target table."""
     return publish.publish_and_read(staging.load_parquet_by_name(spark, folder, name_pattern, target), target_root)
