@@ -106,3 +106,50 @@ def compact_status_history(spark: SparkSession, store_root: str) -> None:
     top = merged.agg(F.max("_seq")).first()[0]
     if top is not None:
         publish.publish(merged, f"{store_root}/history_base", top)
+
+
+# ---------------------------------------------------------------- single-row changes
+
+
+def _newest(events: DataFrame) -> DataFrame:
+    return events.groupBy("id").agg(F.max("version").alias("version"), F.max_by("row", "version").alias("row"))
+
+
+def merge_changes(events: DataFrame, table_root: str, batch_key: str) -> None:
+    """Merge a batch of single-row changes into a table.
+
+    ``events`` has ``id, version, row``; a null ``row`` deletes the id.  For each id the highest
+    version counts, in whatever batch and order it arrives, so a late older version changes
+    nothing.  A batch is one part of the table, written whole or not at all; merging it again
+    changes nothing, and a merge stopped half-way is completed by merging the batch again.
+    """
+    publish.append_part(_newest(events.select("id", "version", "row")), f"{table_root}/changes", batch_key)
+
+
+def _merged_changes(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    events = T.StructType([T.StructField("id", schema["id"].dataType), T.StructField("version", T.LongType()), T.StructField("row", schema)])
+    base_root, held = f"{table_root}/base", set()
+    frames = []
+    if publish.is_published(spark, base_root):
+        run = publish.latest_run_key(spark, base_root)
+        held = {r.part for r in publish.read_published_version(spark, f"{table_root}/base_parts", run).collect()}
+        frames.append(publish.read_published_version(spark, base_root, run))
+    frames.append(publish.read_parts(spark, f"{table_root}/changes", events, without=held))
+    return _newest(frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]))
+
+
+def read_changed_table(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    """Current rows of a table kept by ``merge_changes``, with the columns of ``schema``."""
+    return _merged_changes(spark, table_root, schema).where("row is not null").select("row.*")
+
+
+def compact_changes(spark: SparkSession, table_root: str, schema: T.StructType) -> None:
+    """Write all changes so far as one base, so that later reads skip their parts.
+
+    Deletions stay in it, for older versions may still arrive.  The list of parts in the base
+    is written first, under the same run key: readers take both or neither.
+    """
+    run, parts = publish.new_run_key(), sorted(publish.part_keys(spark, f"{table_root}/changes"))
+    merged = _merged_changes(spark, table_root, schema)
+    publish.publish(spark.createDataFrame([(part,) for part in parts], "part string"), f"{table_root}/base_parts", run)
+    publish.publish(merged, f"{table_root}/base", run)

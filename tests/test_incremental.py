@@ -109,3 +109,25 @@ def test_append_distinct_treats_nulls_as_equal(spark, tmp_path):
         history.append_distinct(b, pruned, key, prune_on="n")
     got = sorted((tuple(r) for r in history.read_appended(spark, pruned, ddl).collect()), key=repr)
     assert got == sorted([("T", None, 1), ("U", "q", None), ("V", None, None)], key=repr)
+
+
+def test_the_highest_version_of_a_row_counts_in_any_order(spark, tmp_path):
+    root = str(tmp_path / "t")
+    schema = spark.createDataFrame([], "id long, a string").schema
+
+    def merge(key, *events):
+        history.merge_changes(spark.createDataFrame(events, "id long, version long, row struct<id: long, a: string>"), root, key)
+
+    def rows():
+        return {tuple(r) for r in history.read_changed_table(spark, root, schema).collect()}
+
+    assert rows() == set()
+    merge("b1", (1, 2, (1, "new")), (1, 1, (1, "old")), (2, 3, None), (3, 1, (3, None)), (3, 1, (3, None)))
+    merge("b1", (1, 9, (1, "not read again")))
+    assert rows() == {(1, "new"), (3, None)}
+    history.compact_changes(spark, root, schema)
+    merge("b0", (1, 1, (1, "old")), (2, 2, (2, "deleted later")), (3, 2, None), (4, 1, (4, "x")))
+    assert rows() == {(1, "new"), (4, "x")}
+    history.compact_changes(spark, root, schema)
+    merge("b2", (3, 1, (3, "late")), (2, 4, (2, "back")))
+    assert rows() == {(1, "new"), (4, "x"), (2, "back")}
