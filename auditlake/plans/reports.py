@@ -319,12 +319,10 @@ def audit_status_timing_input(spark: SparkSession, source_dir: str) -> DataFrame
     status rank, lead auditor and the user who entered it (one row per linked unit)."""
     t = SourceTables(spark, source_dir)
     log = t.wal_state_log.select(
-        F.col("id").alias("log_id"), "changed_by", F.date_format("entered_at", "yyyy-MM-dd HH:mm:ss").alias("metatime")
+        F.col("id").alias("log_id"), "wal_state_id", "changed_by", F.date_format("entered_at", "yyyy-MM-dd HH:mm:ss").alias("metatime")
     )
     trans = _transitions(t).join(log, F.col("id") == F.col("log_id"), "left")
-    ranks = t.wal_state.select(F.col("name").alias("to_status"), "ws_sort_order", "ws_status_rank").dropDuplicates(
-        ["to_status"]
-    )
+    ranks = t.wal_state.select(F.col("id").alias("wal_state_id"), "ws_sort_order", "ws_status_rank")
     current = status.audit_status_input(t.auditing, t.wal_state_log, t.wal_state).select(
         "auditing_id", F.col("status").alias("audit_status")
     )
@@ -349,7 +347,7 @@ def audit_status_timing_input(spark: SparkSession, source_dir: str) -> DataFrame
         trans.join(audits, "auditing_id", "left")
         .join(leads, "leading_auditor_id", "left")
         .join(users, "changed_by", "left")
-        .join(ranks, "to_status", "left")
+        .join(ranks, "wal_state_id", "left")
         .join(current, "auditing_id", "left")
         .join(locations, "auditing_id", "left")
         .select(
@@ -462,7 +460,7 @@ LEFT JOIN wal_state_log l ON l.id = t.id
 LEFT JOIN auditing a ON a.id = t.auditing_id
 LEFT JOIN auditor b ON b.id = a.leading_auditor_id
 LEFT JOIN wal_user wu ON wu.id = l.changed_by
-LEFT JOIN wal_state ws ON ws.name = t.to_status
+LEFT JOIN wal_state ws ON ws.id = l.wal_state_id
 LEFT JOIN si ON si.auditing_id = t.auditing_id
 LEFT JOIN loc u ON u.auditing_id = t.auditing_id
 """
