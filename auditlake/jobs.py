@@ -10,6 +10,7 @@ from auditlake.plans import (
     accounts,
     analytics,
     cleaning,
+    cycle,
     dashboards,
     dimensions,
     loading,
@@ -20,7 +21,7 @@ from auditlake.plans import (
     trends,
 )
 
-_MODULES = (dimensions, quality, reports, cleaning, accounts, schemas, reload, loading, dashboards, analytics, trends)
+_MODULES = (dimensions, quality, reports, cleaning, accounts, schemas, reload, loading, dashboards, cycle, analytics, trends)
 
 
 def available_jobs() -> dict:

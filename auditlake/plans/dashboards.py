@@ -124,6 +124,11 @@ def refresh_audit_timing_input(spark: SparkSession, source_dir: str, target_root
     """
     root = target_root or f"{warehouse_root(spark)}/timing"
     table = publish.publish_and_read(reports.audit_status_timing_input(spark, source_dir), f"{root}/audit_status_timing_input")
+    return timing_input_report(table, root)
+
+
+def timing_input_report(table: DataFrame, root: str) -> DataFrame:
+    """Publish the repeated rows of a timing input table under ``root`` and sum them up."""
     groups = materialize(table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("rowcount")), "timing_input_groups")
     repeats = groups.where("rowcount > 1")
     publish.publish(repeats.orderBy(F.desc("rowcount")), f"{root}/audit_status_timing_input_repeats")

@@ -317,7 +317,11 @@ FROM cl JOIN d ON d.auditing_id = cl.auditing_id GROUP BY 1, 2
 def audit_status_timing_input(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide timing input: every status change with audit, location, hierarchy key,
     status rank, lead auditor and the user who entered it (one row per linked unit)."""
-    t = SourceTables(spark, source_dir)
+    return timing_input(SourceTables(spark, source_dir))
+
+
+def timing_input(t: SourceTables) -> DataFrame:
+    """Rows of the timing input from the tables that ``t`` gives access to."""
     log = t.wal_state_log.select(
         F.col("id").alias("log_id"), "wal_state_id", "changed_by", F.date_format("entered_at", "yyyy-MM-dd HH:mm:ss").alias("metatime")
     )
