@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auditlake.functions.dates import parse_date_text
 from auditlake.operators.tasks import DEFAULT_AS_OF, MONITORED_TASKS, expected_names
 from auditlake.sources import feeds, files, publish
+from auditlake.sources.workspace import materialize
 
 
 def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
@@ -178,23 +179,26 @@ def feed_file_stream(
 ) -> StreamingQuery:
     """Ingest feed files as they land: each file once (the file source remembers what it
     read), records parsed by position, wrong field counts quarantined; each micro-batch
-    appended once under its batch id."""
-    docs = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+    appended once under its batch id.
+
+    The stream itself carries only the names of new files, so that a large one can be split.
+    """
+    landed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .load(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-        .where(F.col("file_name").rlike(f"^(?:{name_pattern})\\z"))
+        .select("path")
+        .where(F.element_at(F.split("path", "/"), -1).rlike(f"^(?:{name_pattern})\\z"))
     )
-    parsed = feeds.parse_feed_documents(docs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        load = feeds.split_records(batch)
+        paths = [row["path"] for row in batch.collect()]
+        load = feeds.split_records(materialize(feeds.parse_feed_files(spark, paths), "feed_records"))
         key = _batch_key(spark, checkpoint, batch_id)
         publish.append_part(load.quarantine, quarantine_root, key)
         publish.append_part(load.records, records_root, key)
 
-    return _start(parsed, write, checkpoint, "append", available_now, every)
+    return _start(landed, write, checkpoint, "append", available_now, every)
 
 
 FEED_RECORD_SCHEMA = ", ".join(f"{c} string" for c in feeds.CONTROL_FEED_COLUMNS)

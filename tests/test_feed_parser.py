@@ -1,3 +1,6 @@
+import random
+from urllib.parse import unquote
+
 import pytest
 
 from auditlake.operators import findings, history
@@ -19,6 +22,34 @@ def test_only_line_feeds_end_records(text, records):
     assert list(feeds.parse_csv_text(text)) == records
 
 
+# Made-up feeds with quotes in odd places: inside plain text, doubled, across lines, never closed.
+ODD_PARTS = ['"', '""', ",", "\n", "\r\n", "\r", "a", 'b"c', "é", '"x\ny"', "\n\n"]
+
+
+def test_files_cut_anywhere_give_the_records_of_the_whole_text(spark, tmp_path):
+    rng = random.Random(11)
+    texts = ["", "a", "\n", "a\r", "\ufeffa,b\r\n", '\ufeff"a\n"', 'a,"b\nc,d\ne,f\n', '"a""b\nc']
+    texts += ["".join(rng.choices(ODD_PARTS, k=rng.randrange(1, 60))) for _ in range(24)]
+    for i, text in enumerate(texts):
+        (tmp_path / f"feed [{i:03d}]").write_bytes(text.encode())
+    expected = {
+        (f"feed [{i:03d}]", n, len(record), tuple(record))
+        for i, text in enumerate(texts)
+        for n, record in enumerate(feeds.parse_csv_text(text), start=1)
+    }
+    paths = [str(path) for path in sorted(tmp_path.iterdir())]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30b")
+    try:
+        lines = feeds.feed_lines(spark, paths)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert lines.where("block > 0").select("file").distinct().count() > 10
+    rows = feeds.parse_lines(lines).collect()
+    got = {(unquote(r["file_name"]), r["record_no"], r["n_fields"], tuple(r["fields"])) for r in rows}
+    assert got == expected and len(rows) == len(expected)
+
+
 def test_missing_files_raise(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feeds.load_csv_feed(spark, str(tmp_path))
