@@ -1,19 +1,20 @@
 """Licence notices in documents, found by their rarest words.
 
-Each notice is a template of words.  The index lists, for the rarest words of every
-template, where they stand in it.  A text's words are looked up there; each hit puts the
-template at one place of the text, and the share of template words that stand at the same
-distances says how well it fits.  A template's key phrase must be there in full.
+Each notice is a template of words with a key phrase that must be there in full.  The index
+lists, for every template, where the word of its key phrase stands that the fewest documents
+hold.  A text's words are looked up there; each hit puts the template at one place of the
+text, and the share of template words that stand at the same distances says how well it fits.
+As the looked-up word belongs to the key phrase, no change elsewhere can hide a notice.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlake.llm.batches import map_batches
 from auditlake.llm.words import ALPHANUMERIC, text_groups, word_hashes, words
@@ -35,29 +36,32 @@ NOTICES = (
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation", "terms of the gnu lesser general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation", "terms of the gnu affero general public license"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "any person or organization obtaining a copy of the software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike 4 0"),
 )
-#: Rarest words of a template that lead to it, so that a changed word doesn't hide it.
-ANCHORS = 3
 SHARE = 0.8
 
 
 class Templates:
     """The index of rare words, with notices and phrases as arrays of word hashes."""
 
-    def __init__(self) -> None:
+    def __init__(self, n_documents: dict[int, int] | None = None) -> None:
+        """``n_documents`` says how many documents hold a word, by its hash."""
         listed = [(label, text, text) for label, text in PHRASES] + list(NOTICES)
         self.labels = [label for label, _, _ in listed]
         self.texts = [word_hashes(text, ALPHANUMERIC) for _, text, _ in listed]
         keys = [word_hashes(key, ALPHANUMERIC) for _, _, key in listed]
         self.keys = [next(slice(i, i + len(k)) for i in range(len(t)) if (t[i : i + len(k)] == k).all()) for t, k in zip(self.texts, keys, strict=True)]
-        in_templates = Counter(word for text in self.texts for word in set(text.tolist()))
-        postings = []
-        for number, text in enumerate(self.texts):
-            rarest = sorted(range(len(text)), key=lambda i, t=text: (in_templates[int(t[i])], i))
-            postings += [(int(text[i]), number, i) for i in rarest[: 1 if number < len(PHRASES) else ANCHORS]]
-        postings.sort()
-        self.words = np.array([p[0] for p in postings], np.uint64)
-        self.postings = [p[1:] for p in postings]
+        self.vocabulary = np.unique(np.concatenate(self.texts))
+        held = n_documents or {}
+        rarest = [min(range(len(t))[key], key=lambda i, t=t: held.get(int(t[i]), 0)) for t, key in zip(self.texts, self.keys, strict=True)]
+        self.words = np.array([text[i] for text, i in zip(self.texts, rarest, strict=True)], np.uint64)
+        self.postings = list(enumerate(rarest))
 
     def places(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Text number, template, first word in the text and share of fitting words."""
@@ -75,6 +79,24 @@ class Templates:
                 yield int(t), number, int(b), float(share)
 
 
+def documents_with_words(docs: DataFrame) -> dict[int, int]:
+    """How many texts hold each word of the templates, by the word's hash."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Templates().vocabulary
+        counts = np.zeros(len(vocabulary), np.int64)
+        for _, data, starts in text_groups(batches):
+            first, _, hashes = words(data, ALPHANUMERIC)
+            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+            known = vocabulary[at] == hashes
+            text = np.searchsorted(starts, first[known], "right") - 1
+            counts += np.bincount(np.unique(text * len(vocabulary) + at[known]) % len(vocabulary), minlength=len(vocabulary))
+        yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), pa.array(counts)], names=["word", "n"])
+
+    counted = map_batches(docs.select("text"), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {row.word % (1 << 64): row.n for row in counted.collect()}
+
+
 SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
@@ -87,9 +109,10 @@ def scan(docs: DataFrame) -> DataFrame:
     which at least SHARE fits, and ``score`` is the best share, 0 without one.  Null and empty
     texts have no words.  Repeated rows are scanned alike; other columns are ignored.
     """
+    n_documents = documents_with_words(docs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
+        templates = Templates(n_documents)
         for batch, data, starts in text_groups(batches):
             first, _, hashes = words(data, ALPHANUMERIC)
             bounds = np.searchsorted(first, starts)

@@ -360,7 +360,7 @@ def test_licences_are_found_by_phrase_and_notice(spark, empty):
     rows = [
         (1, "Under the MIT-License, under the mit license"),
         (2, f"x y {notice}"),
-        (3, notice.replace("any person obtaining a", "anybody who gets this")),
+        (3, notice.replace("any person obtaining", "some people getting")),
         (4, notice.replace("hereby", "")),
         (5, None),
         (6, "CC BY-NC 4.0 Apache License, Version 2.0"),
@@ -369,8 +369,46 @@ def test_licences_are_found_by_phrase_and_notice(spark, empty):
     found = {r.doc_id: r for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert tuple(found[1])[1:7] == (8, 2, 0, 4, "mit", "mit")
     assert (found[2].base_labels, found[2].labels, found[2].score) == ("", "mit", 1.0)
-    assert (found[3].labels, found[4].labels, found[4].score) == ("", "", 0.0) or found[3].labels == "mit"
+    assert (found[3].labels, found[4].labels, found[4].score) == ("mit", "", 0.0)
     assert tuple(found[5])[1:] == (0, 0, None, None, "", "", 0.0)
     assert (found[6].n_base, found[6].labels) == (2, "apache-2,cc-by-nc")
     assert found[7].n_base == 0
     assert licences.scan(empty).count() == 0
+
+
+def test_licences_equal_a_search_at_every_word(spark):
+    """Made-up mixtures of notices with changed, missing and foreign words."""
+    rng = random.Random(5)
+    listed = [(label, text, text) for label, text in licences.PHRASES] + list(licences.NOTICES)
+    texts = []
+    for _, text, _ in listed * 12:
+        words = text.split()
+        for _ in range(rng.randrange(6)):
+            words[rng.randrange(len(words))] = rng.choice(["x", "the", "license", "software"])
+        texts.append(" ".join(prose(len(texts), rng.randrange(4)) + words + rng.choice(listed)[1].split()))
+
+    def search(text):
+        words, labels, n_base, best = text.lower().split(), set(), 0, 0.0
+        for number, (label, template, key) in enumerate(listed):
+            template, key = template.split(), key.split()
+            offset = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
+            for at in range(len(words)):
+                if words[at : at + len(key)] == key:
+                    begin = at - offset
+                    fits = [0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(template)]
+                    share = sum(fits) / len(fits)
+                    n_base += number < len(licences.PHRASES)
+                    labels |= {label} if share >= licences.SHARE else set()
+                    best = max(best, share)
+        return n_base, ",".join(sorted(labels)), round(best, 9)
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_base, r.labels, round(r.score, 9)) for r in licences.scan(rows).collect()}
+    assert found == {i: search(text) for i, text in enumerate(texts)}
+
+
+def test_rare_words_are_counted_once_a_document(spark):
+    rows = [("mit MIT license",), ("the license",), (None,), ("",)]
+    counts = licences.documents_with_words(spark.createDataFrame(rows, "text string"))
+    hashes = licences.word_hashes("mit license the commons", licences.ALPHANUMERIC).tolist()
+    assert [counts[h] for h in hashes] == [1, 2, 1, 0]
