@@ -4,6 +4,10 @@ Poor documents go, one of each group of near-duplicates stays, repeated passages
 out, documents with benchmark questions go, and the rest is packed into sequences.  Every
 stage is written as Parquet and read again by the next, so a lost machine costs one stage
 at most.
+
+In every stage null texts count as empty, repeated rows of a document stay or go together, and an
+empty table gives an empty result.  Up to packing, other columns stay as they are; only
+``n_chars`` follows a text that was cut.
 """
 
 from __future__ import annotations
@@ -17,27 +21,39 @@ from auditlake.sources.workspace import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Empty texts are scored like any other.  A repeated row counts twice in training.
+    """
     return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words are nobody's duplicates, so all of them stay.
+    """
     return near_duplicates.keep_distinct(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too."""
+    """Cut passages of at least 50 words that a document with a smaller id has too.
+
+    A document that is nothing but such passages stays, with what is left of its text.
+    """
     return repeated_passages.drop_repeated_passages(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question."""
+    """Drop documents that hold a benchmark question; empty texts and questions match nothing."""
     return benchmark_leaks.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' token ids in sequences of 2048."""
+    """Place the documents' token ids in sequences of 2048.
+
+    An empty text is its end id alone, and a repeated row is packed as often as it occurs.
+    """
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
 
 
