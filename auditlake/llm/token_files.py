@@ -27,7 +27,7 @@ from auditlake.llm.tokens import Encoder, tokenizer_path
 from auditlake.sources.tables import read_table
 from auditlake.sources.workspace import scratch_path
 
-LANES, STEPS = 4096, 256
+LANES, STEPS = 8192, 256
 #: Contexts of two ids, by hash.
 PAIRS = 1 << 18
 #: Sum of the order-0 frequencies, besides one for every id.
@@ -35,7 +35,7 @@ WEIGHT = 1 << 17
 SURE = 15
 
 U64 = np.uint64
-_WORD, _LOW, _TOP = U64(16), U64((1 << 32) - 1), U64(1 << 48)
+_HALF, _LOW = U64(32), U64((1 << 32) - 1)
 
 
 class Model:
@@ -44,10 +44,10 @@ class Model:
     def __init__(self, lanes: int, vocabulary: int):
         self.vocabulary = vocabulary
         self.seen = np.zeros(vocabulary, np.int64)
-        self.last = np.zeros(lanes, np.int32)
-        self.before = np.zeros(lanes, np.int32)
-        self.follows = [np.zeros(vocabulary, np.int32), np.zeros(PAIRS, np.int32)]
-        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(PAIRS, np.int8)]
+        self.last = np.zeros(lanes, np.int64)
+        self.before = np.zeros(lanes, np.int64)
+        # What followed a context, times 16, and how far to trust it, from 0 to SURE.
+        self.follows = [np.zeros(vocabulary, np.int64), np.zeros(PAIRS, np.int64)]
         self.right = np.ones((2, SURE + 1))
         self.wrong = np.full((2, SURE + 1), 3.0)
         self.history: list = []
@@ -56,57 +56,56 @@ class Model:
 
     def update(self) -> None:
         """Take what was coded since the last update into frequencies and weights."""
-        for ids, *orders in self.history:
+        if self.history:
+            ids, *orders = (np.concatenate(column) for column in zip(*self.history, strict=True))
             self.seen += np.bincount(ids, minlength=self.vocabulary)
-            for order, (trust, hit) in enumerate(orders):
-                self.right[order] += np.bincount(trust[hit], minlength=SURE + 1)
-                self.wrong[order] += np.bincount(trust[~hit], minlength=SURE + 1)
+            for order, outcomes in enumerate(orders):
+                wrong, right = np.bincount(outcomes, minlength=2 * SURE + 2).reshape(2, SURE + 1)
+                self.wrong[order] += wrong
+                self.right[order] += right
         self.history = []
-        self.often = (1 + self.seen * WEIGHT // max(1, int(self.seen.sum()))).astype(np.int32)
-        self.below = np.concatenate(([0], np.cumsum(self.often))).astype(np.int32)
+        often = 1 + self.seen * WEIGHT // max(1, int(self.seen.sum()))
+        self.below = np.concatenate(([0], np.cumsum(often)))
         self.total = int(self.below[-1])
-        self.id_at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.often)
-        self.weight = (self.total * np.minimum(self.right / self.wrong, 30)).astype(np.int32)
+        self.id_at = np.repeat(np.arange(self.vocabulary), often)
+        self.weight = (self.total * np.minimum(self.right / self.wrong, 30)).astype(np.int64)
 
     def predict(self) -> None:
         self.contexts = [self.last, (self.before * 40503 ^ self.last * 2049) & (PAIRS - 1)]
-        self.guess = [f[c] for f, c in zip(self.follows, self.contexts, strict=True)]
-        self.sure = [t[c] for t, c in zip(self.trust, self.contexts, strict=True)]
-        one, two = (self.weight[order][sure] for order, sure in enumerate(self.sure))
-        same = self.guess[0] == self.guess[1]
-        self.extra = [one + two * same, two * ~same]
-        self.whole = self.total + one + two
+        self.known = [f.take(c, mode="clip") for f, c in zip(self.follows, self.contexts, strict=True)]
+        self.guess = [known >> 4 for known in self.known]
+        self.sure = [known & SURE for known in self.known]
+        one, two = (w.take(sure, mode="clip") for w, sure in zip(self.weight, self.sure, strict=True))
+        self.whole = one + two + self.total
+        self.extra = [one, two]
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Begin and width of each lane's id on the scale from 0 to ``whole``."""
-        begin, width = self.below[ids], self.often[ids]
-        for guess, extra in zip(self.guess, self.extra, strict=True):
-            begin = begin + extra * (guess < ids)
-            width = width + extra * (guess == ids)
+        begin = self.below.take(ids, mode="clip")
+        width = self.below.take(ids + 1, mode="clip") - begin
+        self.hit = [guess == ids for guess in self.guess]
+        for guess, extra, hit in zip(self.guess, self.extra, self.hit, strict=True):
+            begin += extra * (guess < ids)
+            width += extra * hit
         return begin, width
 
     def find(self, at: np.ndarray) -> np.ndarray:
-        """The id on whose span ``at`` lies."""
+        """The id on whose span ``at`` lies: take the guesses' extra widths out of the scale."""
         (one, two), (more_one, more_two) = self.guess, self.extra
-        swap = two < one
-        low, high = np.where(swap, two, one), np.where(swap, one, two)
-        more_low, more_high = np.where(swap, more_two, more_one), np.where(swap, more_one, more_two)
-        past_low = at >= self.below[low + 1] + more_low
-        is_low = ~past_low & (at >= self.below[low])
-        at = at - more_low * past_low
-        past_high = past_low & (at >= self.below[high + 1] + more_high)
-        is_high = past_low & ~past_high & (at >= self.below[high])
-        ids = self.id_at[np.minimum(at - more_high * past_high, self.total - 1)]
-        return np.where(is_low, low, np.where(is_high, high, ids))
+        end_one, end_two = (self.below.take(guess + 1, mode="clip") - 1 for guess in self.guess)
+        at = at - np.minimum(np.maximum(at - end_one - more_two * (two < one), 0), more_one)
+        at -= np.minimum(np.maximum(at - end_two, 0), more_two)
+        return self.id_at.take(at, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
         seen = [ids]
-        for order in (0, 1):
-            guess, sure, context = self.guess[order], self.sure[order], self.contexts[order]
-            hit = guess == ids
-            self.follows[order][context] = np.where(hit | (sure > 1), guess, ids)
-            self.trust[order][context] = np.where(hit, np.minimum(sure + 1, SURE), sure >> 1)
-            seen.append((sure, hit))
+        for follows, context, known, sure, hit in zip(
+            self.follows, self.contexts, self.known, self.sure, self.hit, strict=True
+        ):
+            # A right guess gains trust; a wrong one loses half of it, or its place.
+            missed = np.where(sure > 1, known - ((sure + 1) >> 1), ids << 4)
+            follows[context] = np.where(hit, known + (sure < SURE), missed)
+            seen.append(sure + hit * (SURE + 1))
         self.history.append(seen)
         self.before, self.last = self.last, ids
         self.step += 1
@@ -115,18 +114,17 @@ class Model:
             self.next_update += min(self.step, 32)
 
 
-def settle(low: np.ndarray, span: np.ndarray) -> Iterator[np.ndarray]:
-    """Lanes whose highest 16 bits are settled, again and again until none is; the caller
-    moves them out before it goes on.  Spans that became too small are cut to settle."""
-    lanes = np.flatnonzero((span <= _LOW) | ((low ^ (low + span)) < _TOP))
-    while len(lanes):
-        own, width = low[lanes], span[lanes]
-        span[lanes] = np.where((own ^ (own + width)) < _TOP, width, (~own + U64(1)) & _LOW)
-        yield lanes
-        low[lanes] <<= _WORD
-        span[lanes] <<= _WORD
-        own, width = low[lanes], span[lanes]
-        lanes = lanes[(width <= _LOW) | ((own ^ (own + width)) < _TOP)]
+def settle(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the higher half out of all lanes whose span fits the lower one: lanes and halves.
+
+    A span that reaches over the end of the lower half is cut there, so the higher one is settled.
+    """
+    lanes = np.flatnonzero(span <= _LOW)
+    own = low[lanes]
+    rest = own & _LOW
+    low[lanes] = rest << _HALF
+    span[lanes] = np.minimum(span[lanes], _LOW - rest + U64(1)) << _HALF
+    return lanes, own >> _HALF
 
 
 def lanes_for(size: int) -> int:
@@ -137,7 +135,7 @@ def compress(ids: np.ndarray) -> bytes:
     """Code one block of unsigned ids."""
     lanes = lanes_for(len(ids))
     steps = -(-len(ids) // lanes)
-    table = np.zeros(lanes * steps, np.int32)
+    table = np.zeros(lanes * steps, np.int64)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = Model(lanes, vocabulary := int(table.max(initial=0)) + 1)
@@ -146,18 +144,16 @@ def compress(ids: np.ndarray) -> bytes:
     for row in table:
         model.predict()
         begin, width = model.span(row)
-        share = span // model.whole.astype(U64)
-        low += share * begin.astype(U64)
-        span = share * width.astype(U64)
-        for settled in settle(low, span):
-            moved.append((settled, (low[settled] >> U64(48)).astype("<u2")))
+        share = span // model.whole.view(U64)
+        low += share * begin.view(U64)
+        span = share * width.view(U64)
+        moved.append(settle(low, span))
         model.learn(row)
-    for shift in (48, 32, 16, 0):
-        moved.append((np.arange(lanes), (low >> U64(shift)).astype("<u2")))
+    moved += [(np.arange(lanes), low >> _HALF), (np.arange(lanes), low & _LOW)]
     lane, word = (np.concatenate(column) for column in zip(*moved, strict=True))
     sizes = np.bincount(lane, minlength=lanes).astype("<u4")
     head = np.array([len(ids), vocabulary], "<u4")
-    return head.tobytes() + sizes.tobytes() + word[np.argsort(lane, kind="stable")].tobytes()
+    return head.tobytes() + sizes.tobytes() + word[np.argsort(lane, kind="stable")].astype("<u4").tobytes()
 
 
 def decompress(block: bytes) -> np.ndarray:
@@ -165,25 +161,24 @@ def decompress(block: bytes) -> np.ndarray:
     size, vocabulary = np.frombuffer(block, "<u4", 2).tolist()
     lanes = lanes_for(size)
     ends = np.cumsum(np.frombuffer(block, "<u4", lanes, 8), dtype=np.int64)
-    word = np.frombuffer(block, "<u2", offset=8 + 4 * lanes).astype(U64)
+    word = np.frombuffer(block, "<u4", offset=8 + 4 * lanes).astype(U64)
     at = np.concatenate(([0], ends[:-1]))
-    code = np.zeros(lanes, U64)
-    for _ in range(4):
-        code = code << _WORD | word[at]
-        at = at + 1
+    code = word[at] << _HALF | word[at + 1]
+    at += 2
     steps = -(-size // lanes)
     model, table = Model(lanes, vocabulary), np.zeros((steps, lanes), np.uint32)
     low, span = np.zeros(lanes, U64), np.full(lanes, ~U64(0))
     for row in range(steps):
         model.predict()
-        share = span // model.whole.astype(U64)
-        ids = model.find(np.minimum((code - low) // share, model.whole.astype(U64) - U64(1)).astype(np.int32))
+        whole = model.whole.view(U64)
+        share = span // whole
+        ids = model.find(np.minimum((code - low) // share, whole - U64(1)).view(np.int64))
         begin, width = model.span(ids)
-        low += share * begin.astype(U64)
-        span = share * width.astype(U64)
-        for settled in settle(low, span):
-            code[settled] = code[settled] << _WORD | word[at[settled]]
-            at[settled] += 1
+        low += share * begin.view(U64)
+        span = share * width.view(U64)
+        lanes_moved, _ = settle(low, span)
+        code[lanes_moved] = code[lanes_moved] << _HALF | word[at[lanes_moved]]
+        at[lanes_moved] += 1
         model.learn(ids)
         table[row] = ids
     return table.T.reshape(-1)[:size]
@@ -214,9 +209,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> No
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
+            ids, sizes = encoder.encode_all(batch.column("text").to_pylist())
+            ends = np.cumsum(sizes)
+            ids = np.split(np.insert(ids, ends, end), ends + np.arange(1, len(ends) + 1))
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), ids[:-1], strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode_with_end(text, end))
+                texts.append(own)
                 held += len(texts[-1])
                 if held >= LANES * STEPS:
                     yield block()

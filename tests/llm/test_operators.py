@@ -291,6 +291,30 @@ def test_pieces_have_the_ids_of_running_text():
             assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_have_the_ids_of_running_text(monkeypatch):
+    from tokenizers import Tokenizer
+
+    # Texts made up for this test: letters, marks and white space of many kinds side by side.
+    parts = ["a", "the", " ", "  ", "\n", "\r\n", "\u00a0", "\u2003", "\u3000", "é", "ł", "д", "İ", "\u0301", "×", "'s", "12", ".", ",", "?"]
+    parts += ["(", "“", "|", "\0", "\x1c", "中", "か", "😀", "<|endoftext|>"]
+    chosen = random.Random(6)
+    texts = [None, "", *("".join(chosen.choices(parts, k=chosen.randint(0, 12))) for _ in range(3000)), " ", ""]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        whole, encoder = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name))
+        whole.encode_special_tokens = True
+        expected = [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+        ids, sizes = encoder.encode_all(texts)
+        assert sizes.tolist() == [len(own) for own in expected]
+        assert ids.tolist() == [i for own in expected for i in own]
+        assert [len(part) for part in encoder.encode_all([])] == [0, 0]
+        # Each distinct piece is looked up once for all texts, however often it stands in them.
+        looked_up = []
+        monkeypatch.setattr(Encoder, "__getitem__", lambda self, piece: looked_up.append(piece) or dict.__getitem__(self, piece))
+        again, _ = encoder.encode_all(texts * 3)
+        assert again.tolist() == ids.tolist() * 3 and len(looked_up) == len(set(looked_up))
+        monkeypatch.undo()
+
+
 def test_top_scores_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(top_scores, "SHARD", 40)
     monkeypatch.setattr(top_scores, "BLOCK", 5)
